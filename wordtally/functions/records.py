@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD_PATTERN = "^[a-z0-9]+$"
-DIGITS_PATTERN = "^[0-9]+$"
-NEGATIVE_PATTERN = "^-[0-9]+$"
-REPORT_LINE_PATTERN = "^([^\\t]+)\\t([^\\t]*)$"
+# Java patterns end in \z: "$" would also match before a trailing CR or LF.
+WORD_PATTERN = "^[a-z0-9]+\\z"
+DIGITS_PATTERN = "^[0-9]+\\z"
+NEGATIVE_PATTERN = "^-[0-9]+\\z"
+REPORT_LINE_PATTERN = "^([^\\t]+)\\t([^\\t]*)\\z"
 
 # Reasons a stored count line is rejected, in the order they are tested.
 COUNT_LINE_REASONS = ("empty", "no_tab", "extra_field", "bad_word", "negative", "bad_count", "zero")
@@ -109,10 +110,10 @@ def report_value(line: Column | str) -> Column:
 def as_long(value: Column | str) -> Column:
     """Integer value of a report field, null when it is not a plain (optionally signed) integer."""
     v = _col(value)
-    return F.when(F.regexp_like(v, F.lit("^-?[0-9]+$")), v.try_cast("bigint"))
+    return F.when(F.regexp_like(v, F.lit("^-?[0-9]+\\z")), v.try_cast("bigint"))
 
 
 def as_percent(value: Column | str) -> Column:
     """Number of a ``12.34%`` field; ``NaN%`` and anything unparsable give null."""
-    v = F.regexp_replace(_col(value), "%$", "")
-    return F.when(F.regexp_like(v, F.lit("^-?[0-9]+(\\.[0-9]+)?$")), v.try_cast("double"))
+    v = F.regexp_replace(_col(value), "%\\z", "")
+    return F.when(F.regexp_like(v, F.lit("^-?[0-9]+(\\.[0-9]+)?\\z")), v.try_cast("double"))

@@ -84,7 +84,7 @@ def text_lines(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True when a line is empty or holds only space, TAB, CR, FF or LF."""
-    return F.regexp_like(_col(text), F.lit("^[ \\t\\r\\f\\n]*$"))
+    return F.regexp_like(_col(text), F.lit("^[ \\t\\r\\f\\n]*\\z"))
 
 
 def is_hidden_name(name: Column | str) -> Column:
