@@ -8,15 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import text_lines
 
 
+def decoded_file_path(col: Column) -> Column:
+    """A file-path URI as a plain path: percent escapes decoded, '+' kept as '+'."""
+    return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """One row per line of the text files under ``path``: ``(source, text)``.
 
+    ``source`` is the file's fully qualified path (for example
+    ``file:/data/a b.txt`` or ``hdfs://nn/data/a.txt``), not percent-encoded.
+
     Blank lines are rows.  Lines end at LF, CR or CRLF and a final terminator
     adds no line; a leading UTF-8 byte-order mark is dropped and ``.gz`` files
     are decompressed.  Names starting with ``_`` or ``.`` are skipped, as all
@@ -29,7 +37,7 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataF
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.load(path).select(
-        F.col("_metadata.file_path").alias("source"), F.col("value").alias("text")
+        decoded_file_path(F.col("_metadata.file_path")).alias("source"), F.col("value").alias("text")
     )
 
 
