@@ -15,7 +15,8 @@ from wordtally.operators import corpus_checks as Q
 from wordtally.operators import counts as C
 from wordtally.operators import ngrams as G
 from wordtally.operators import ranking as R
-from wordtally.plans.sql import CURRENT_FILES, clean_token_list, current_tokens, strip_token_list
+from wordtally.operators.layout import shard_preview, with_shard
+from wordtally.plans.sql import CURRENT_FILES, clean_token_list, current_tokens, hash_of, strip_token_list
 from wordtally.sources.corpus import current_files, current_lines
 from wordtally.sources.tables import read_table
 
@@ -336,3 +337,14 @@ SELECT f.file_id, f.path, (f.file_name LIKE '\\_%' ESCAPE '\\' OR f.file_name LI
        coalesce(pf.lines, 0)::BIGINT AS lines, coalesce(pf.blank_lines, 0)::BIGINT AS blank_lines,
        coalesce(pf.tokens, 0)::BIGINT AS tokens
 FROM corpus_files f LEFT JOIN current_files cf USING (file_id) LEFT JOIN pf USING (file_id)"""
+
+
+def sharded_output_preview(spark: SparkSession, tables_dir: str, shard: int = 0, limit: int = 20) -> DataFrame:
+    """The first ``limit`` words of hash shard ``shard`` (of 4) of the split counts, by word bytes."""
+    counts = corpus_counts(spark, tables_dir, mode="split")
+    return shard_preview(with_shard(counts, 4), shard, limit)
+
+
+SHARDED_OUTPUT_PREVIEW_SQL = f"""WITH {current_tokens('split')},
+c AS (SELECT word, count(*)::BIGINT AS cnt FROM tokens GROUP BY word)
+SELECT word, cnt FROM c WHERE {hash_of('word')} % 4 = 0 ORDER BY word LIMIT 20"""
