@@ -25,8 +25,13 @@ from pyspark.sql import functions as F
 # Vertical tab and no-break space are not separators; their neighbours join.
 STRIP_SEPARATORS = " \t\n\r\f"
 
+# What strip keeps: ASCII lowercase letters, digits and the five separators.
+STRIP_KEEP = frozenset("abcdefghijklmnopqrstuvwxyz0123456789" + STRIP_SEPARATORS)
+# Every other ASCII character, deleted with a character table (no regex).
+STRIP_DELETE_ASCII = "".join(chr(i) for i in range(128) if chr(i) not in STRIP_KEEP)
+
 # Java regular expressions used by the tokenizers.
-STRIP_DELETE_PATTERN = "[^a-z0-9 \\t\\n\\r\\f]"
+NON_ASCII_RUN_PATTERN = "[^\\x00-\\x7F]+"
 STRIP_SPLIT_PATTERN = "[ \\t\\n\\r\\f]+"
 SPLIT_PATTERN = "[^a-z0-9]+"
 
@@ -50,9 +55,12 @@ def strip_words(text: Column | str) -> Column:
 
     Deleting the unwanted characters from the whole text before cutting gives
     the same pieces as cleaning each piece, because the separators survive the
-    deletion; it saves a per-token lambda.
+    deletion; it saves a per-token lambda.  Unwanted ASCII characters go by a
+    character table and non-ASCII characters by whole runs, which is several
+    times faster than a regex that deletes one character per match.
     """
-    cleaned = F.regexp_replace(F.lower(_col(text)), STRIP_DELETE_PATTERN, "")
+    ascii_only = F.translate(F.lower(_col(text)), STRIP_DELETE_ASCII, "")
+    cleaned = F.regexp_replace(ascii_only, NON_ASCII_RUN_PATTERN, "")
     return _non_empty(F.split(cleaned, STRIP_SPLIT_PATTERN))
 
 
