@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtally.functions.layout import ALPHABET_BUCKETS, alphabet_bucket, word_hash
+from wordtally.functions.text import words
 from wordtally.operators.counts import word_count
 
 
@@ -28,25 +29,35 @@ def count_totals(counts: DataFrame) -> DataFrame:
     )
 
 
-def corpus_stats(lines: DataFrame, mode: str = "strip", source_col: str = "source",
-                 text_col: str = "text") -> DataFrame:
-    """Global totals of a line table (one row per line).
+def corpus_stats(rows: DataFrame, mode: str = "strip", source_col: str = "source", text_col: str = "text",
+                 line_count: F.Column | None = None) -> DataFrame:
+    """Global totals of a text table in one pass over the text.
 
     ``input_files`` = distinct non-null sources with a line, ``total_lines``,
-    ``total_words`` = tokens, ``unique_words`` = distinct tokens.
+    ``total_words`` = tokens, ``unique_words`` = distinct tokens.  Each row
+    holds ``line_count`` lines (1 for a line table).
+
+    Each row is exploded into its tokens plus one marker row (null word)
+    carrying its source and line count; a single aggregation keyed by
+    (marker source, word) then yields the vocabulary and the per-source line
+    totals together, and one final aggregation reads off the four figures.
     """
-    line_totals = lines.agg(
-        F.count_distinct(F.col(source_col)).alias("input_files"),
-        F.count(F.lit(1)).alias("total_lines"),
-    )
-    word_totals = count_totals(word_count(lines, text_col, mode)).select(
-        F.struct("total_words", "unique_words").alias("t")
-    )
-    totals = word_totals.scalar()
-    return line_totals.select(
-        "input_files", "total_lines",
-        totals.getField("total_words").alias("total_words"),
-        totals.getField("unique_words").alias("unique_words"),
+    lines = F.lit(1) if line_count is None else line_count
+    toks = F.coalesce(words(text_col, mode), F.array().cast("array<string>"))
+    # Line counts and token arrays are computed per row before the explode, so
+    # neither is re-evaluated for every token.
+    per_row = rows.select(F.col(source_col).alias("source"), lines.alias("n"), toks.alias("toks"))
+    exploded = per_row.select(
+        "source", "n", F.explode(F.array_prepend("toks", F.lit(None).cast("string"))).alias("word"))
+    marker = F.col("word").isNull()
+    grouped = exploded.groupBy(F.when(marker, F.col("source")).alias("source"), "word").agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum(F.when(marker, F.col("n"))).alias("lines"))
+    zero = F.lit(0).cast("long")
+    return grouped.agg(
+        F.count_distinct(F.when(marker & (F.col("lines") > 0), F.col("source"))).alias("input_files"),
+        F.coalesce(F.sum("lines"), zero).cast("long").alias("total_lines"),
+        F.coalesce(F.sum(F.when(~marker, F.col("cnt"))), zero).alias("total_words"),
+        F.count("word").alias("unique_words"),
     )
 
 

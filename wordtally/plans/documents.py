@@ -15,6 +15,7 @@ from wordtally.operators import layout as L
 from wordtally.operators import stats as S
 from wordtally.plans.sql import bucket_of, hash_of, line_list, token_list
 from wordtally.sources.tables import read_table
+from wordtally.functions.text import text_lines, words
 from wordtally.sources.text import to_lines
 
 
@@ -118,18 +119,19 @@ GROUP BY role, word"""
 def tokenizer_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words whose strip and split counts differ: ``(word, strip_cnt, split_cnt)``.
 
-    Both inputs are aggregated by word, so they arrive hash-partitioned on the
-    join key and the full outer join adds no further exchange.
+    One scan and one aggregation: each text yields its strip tokens tagged 1
+    and its split tokens tagged 0, and both counts are summed per word
+    together, so no join of two count tables is needed.
     """
     docs = documents(spark, tables_dir, "text")
-    strip = C.word_count(docs, mode="strip").withColumnRenamed("cnt", "strip_cnt")
-    split = C.word_count(docs, mode="split").withColumnRenamed("cnt", "split_cnt")
-    zero = F.lit(0).cast("long")
-    return (
-        strip.join(split, "word", "full")
-        .select("word", F.coalesce("strip_cnt", zero).alias("strip_cnt"), F.coalesce("split_cnt", zero).alias("split_cnt"))
-        .where(F.col("strip_cnt") != F.col("split_cnt"))
-    )
+
+    def tagged(arr: F.Column, is_strip: int) -> F.Column:
+        return F.transform(arr, lambda w: F.struct(w.alias("word"), F.lit(is_strip).alias("s")))
+
+    both = F.concat(tagged(words("text", "strip"), 1), tagged(words("text", "split"), 0))
+    per_word = docs.select(F.explode(both).alias("t")).groupBy(F.col("t.word").alias("word")).agg(
+        F.sum("t.s").cast("long").alias("strip_cnt"), F.sum(1 - F.col("t.s")).cast("long").alias("split_cnt"))
+    return per_word.where(F.col("strip_cnt") != F.col("split_cnt"))
 
 
 TOKENIZER_DIFFERENCES_SQL = f"""
@@ -143,8 +145,10 @@ FROM a FULL OUTER JOIN b ON a.word = b.word WHERE coalesce(a.c, 0) <> coalesce(b
 
 def document_corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sources, lines, strip tokens and distinct words of ``documents`` in one row."""
-    lines = to_lines(documents(spark, tables_dir, "source", "text"), keep=["source"], numbered=False)
-    return S.corpus_stats(lines, mode="strip")[["input_files", "total_lines", "total_words", "unique_words"]]
+    docs = documents(spark, tables_dir, "source", "text")
+    line_count = F.coalesce(F.size(text_lines("text")), F.lit(0))
+    return S.corpus_stats(docs, mode="strip", line_count=line_count)[
+        ["input_files", "total_lines", "total_words", "unique_words"]]
 
 
 DOCUMENT_CORPUS_STATS_SQL = f"""

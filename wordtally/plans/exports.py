@@ -20,7 +20,7 @@ from wordtally.plans.sql import bucket_of, current_tokens
 from wordtally.session import scratch_path
 from wordtally.sources import files as io
 from wordtally.sources.tables import table_path
-from wordtally.sources.text import to_lines
+from wordtally.functions.text import text_lines
 
 # Order of the fields of a corpus statistics report.
 CORPUS_REPORT_FIELDS = ("input_files", "total_words", "unique_words", "total_lines")
@@ -65,8 +65,8 @@ def export_corpus_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     dst = _out(spark, out_dir, "report")
     io.reject_overlap(spark, table_path(tables_dir, "documents"), dst)
     io.write_counts(strip_word_counts(spark, tables_dir), dst)
-    lines = to_lines(documents(spark, tables_dir, "source", "text"), keep=["source"], numbered=False)
-    stats = corpus_stats(lines, mode="strip")
+    docs = documents(spark, tables_dir, "source", "text")
+    stats = corpus_stats(docs, mode="strip", line_count=F.coalesce(F.size(text_lines("text")), F.lit(0)))
     report_dir = f"{dst}/{io.REPORT_FOLDER}"
     io.write_report(stats, report_dir, [(name, F.col(name)) for name in CORPUS_REPORT_FIELDS])
     fields = F.split(F.col("line"), "\t", 2)
