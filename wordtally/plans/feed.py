@@ -26,14 +26,13 @@ def feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """One row per message: its first delivery (smallest arrived_at) and its delivery count.
 
-    Copies of a message share content, so the message's fields are taken
-    from any copy; the aggregation is keyed by msg_id, which spreads evenly.
+    The message's fields come from that first delivery (ties broken by the
+    fields themselves, so the choice is deterministic even if copies
+    disagree); the aggregation is keyed by msg_id, which spreads evenly.
     """
-    return feed.groupBy("msg_id").agg(
-        F.first("topic").alias("topic"), F.first("producer").alias("producer"),
-        F.first("event_time").alias("event_time"), F.first("body").alias("body"),
-        F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("deliveries"),
-    )
+    first = F.min(F.struct("arrived_at", "topic", "producer", "event_time", "body")).alias("f")
+    return feed.groupBy("msg_id").agg(first, F.count(F.lit(1)).alias("deliveries")).select(
+        "msg_id", "f.topic", "f.producer", "f.event_time", "f.body", "f.arrived_at", "deliveries")
 
 
 def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,8 +50,10 @@ def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LATE_DELIVERY_REPORT_SQL = """
-WITH m AS (SELECT msg_id, any_value(topic) AS topic, any_value(event_time) AS event_time,
-                  min(arrived_at) AS first_at, count(*) AS deliveries FROM feed_messages GROUP BY msg_id),
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY arrived_at, topic NULLS FIRST,
+                  producer NULLS FIRST, event_time NULLS FIRST, body NULLS FIRST) AS rn,
+                  count(*) OVER (PARTITION BY msg_id) AS deliveries FROM feed_messages),
+m AS (SELECT msg_id, topic, event_time, arrived_at AS first_at, deliveries FROM f WHERE rn = 1),
 d AS (SELECT topic, CAST(timezone('UTC', event_time) AS DATE) AS day, deliveries,
              epoch_us(first_at) - epoch_us(event_time) AS d FROM m)
 SELECT topic, day, count(*)::BIGINT AS messages, sum(deliveries)::BIGINT AS deliveries,
@@ -83,7 +84,9 @@ def trending_words_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.select("day", "rank", "word", "cnt", "score")
 
 
-_DEDUP = "m AS (SELECT DISTINCT ON (msg_id) * FROM feed_messages ORDER BY msg_id, arrived_at)"
+_DEDUP = """m AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY arrived_at,
+    topic NULLS FIRST, producer NULLS FIRST, event_time NULLS FIRST, body NULLS FIRST) AS rn FROM feed_messages)
+  WHERE rn = 1)"""
 
 TRENDING_WORDS_DAILY_SQL = f"""WITH {_DEDUP},
 t AS (SELECT * FROM (SELECT CAST(timezone('UTC', event_time) AS DATE) AS day,

@@ -188,6 +188,6 @@ def run_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 RUN_STATUS_DAILY_SQL = """
 SELECT CAST(timezone('UTC', started_at) AS DATE) AS day, job, status, count(*)::BIGINT AS runs,
        count(finished_at)::BIGINT AS finished,
-       avg(epoch(finished_at) - epoch(started_at)) AS avg_duration_s,
-       max(epoch(finished_at) - epoch(started_at)) AS max_duration_s
+       avg((epoch_us(finished_at) - epoch_us(started_at)) / 1000000) AS avg_duration_s,
+       max((epoch_us(finished_at) - epoch_us(started_at)) / 1000000) AS max_duration_s
 FROM count_runs GROUP BY 1, 2, 3"""
