@@ -198,7 +198,7 @@ def shard_file_preview(spark: SparkSession, dst: str, shard: int = 0, limit: int
     """The first ``limit`` lines of shard ``shard``'s file of a job output, as ``(word, cnt)``."""
     lines = io.numbered_lines(spark, dst)
     mine = lines.where(F.regexp_extract("file", "/part-([0-9]+)[^/]*$", 1).cast("int") == shard)
-    first = mine.where(F.col("position") <= limit)
+    first = mine.where(F.col("position") <= limit).orderBy("position")
     return first.select(
         F.split("line", "\t").getItem(0).alias("word"), F.split("line", "\t").getItem(1).cast("long").alias("cnt")
     )
