@@ -81,17 +81,16 @@ def run_basic(spark: SparkSession, src: str, dst: str, recursive: bool = True) -
     start = time.time()
     _prepare(spark, src, dst)
     partials = file_partials(read_lines(spark, src, recursive), "strip", per_file_words=False).checkpoint(eager=True)
-    counts = _word_counts(partials)
-    io.write_counts(counts, dst)
-    words_row = counts.agg(
-        F.coalesce(F.sum("cnt"), F.lit(0).cast("long")).alias("total_words"),
-        F.count(F.lit(1)).alias("unique_words"),
-    )
-    totals = words_row.select(F.struct("total_words", "unique_words").alias("w")).scalar()
-    figures = _line_totals(partials).select(
-        "input_files", "total_lines",
-        totals.getField("total_words").alias("total_words"),
-        totals.getField("unique_words").alias("unique_words"),
+    io.write_counts(_word_counts(partials), dst)
+    # Word rows of the partials are already one per word here, so every figure
+    # comes from one aggregation over the checkpointed partials.
+    marker = F.col("word").isNull()
+    zero = F.lit(0).cast("long")
+    figures = partials.agg(
+        F.count_distinct(F.when(marker, F.col("source"))).alias("input_files"),
+        F.coalesce(F.sum(F.when(marker, F.col("cnt"))), zero).alias("total_lines"),
+        F.coalesce(F.sum(F.when(~marker, F.col("cnt"))), zero).alias("total_words"),
+        F.count("word").alias("unique_words"),
     )
     report = figures.withColumn("processing_time", F.lit(_elapsed_ms(start)).cast("long"))
     io.write_report(report, f"{dst}/{io.REPORT_FOLDER}", [
