@@ -348,3 +348,16 @@ def sharded_output_preview(spark: SparkSession, tables_dir: str, shard: int = 0,
 SHARDED_OUTPUT_PREVIEW_SQL = f"""WITH {current_tokens('split')},
 c AS (SELECT word, count(*)::BIGINT AS cnt FROM tokens GROUP BY word)
 SELECT word, cnt FROM c WHERE {hash_of('word')} % 4 = 0 ORDER BY word LIMIT 20"""
+
+
+def per_file_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strip counts within each current file: ``(file_id, path, word, cnt)``.
+
+    The per-file counts a combiner would emit; TF-IDF, similarity and learning
+    queries all start from this table.
+    """
+    return corpus_counts(spark, tables_dir, by=("file_id", "path"), file_columns=("path",))
+
+
+PER_FILE_WORD_COUNTS_SQL = f"""WITH {_TOKENS}
+SELECT file_id, path, word, count(*)::BIGINT AS cnt FROM tokens GROUP BY 1, 2, 3"""
