@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments used by the reference SQL of the queries.
+"""DuckDB SQL fragments used by the expected-result SQL of the queries.
 
-The reference SQL states independently what a query returns, over the same
+The expected-result SQL states independently what a query returns, over the same
 tables registered as views under their table names.  Java's root-locale
 ``lower`` maps the Kelvin sign to ``k`` and dotted capital I to ``i`` plus a
 combining dot; DuckDB's lowercasing differs on the second, so the fragments
