@@ -55,14 +55,6 @@ def _prepare(spark: SparkSession, src: str, dst: str) -> None:
     checkpoint_root(spark)
 
 
-def _line_totals(partials: DataFrame) -> DataFrame:
-    markers = partials.where(F.col("word").isNull())
-    return markers.agg(
-        F.count_distinct("source").alias("input_files"),
-        F.coalesce(F.sum("cnt"), F.lit(0).cast("long")).alias("total_lines"),
-    )
-
-
 def _word_counts(partials: DataFrame) -> DataFrame:
     return partials.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
@@ -103,15 +95,6 @@ def run_basic(spark: SparkSession, src: str, dst: str, recursive: bool = True) -
     return figures
 
 
-def _combiner_figures(partials: DataFrame) -> DataFrame:
-    word_rows = partials.where(F.col("word").isNotNull())
-    return word_rows.agg(
-        F.coalesce(F.sum("cnt"), F.lit(0).cast("long")).alias("combiner_input_records"),
-        F.count(F.lit(1)).alias("combiner_output_records"),
-        F.count_distinct("word").alias("unique_words"),
-    )
-
-
 def run_alphabet(spark: SparkSession, src: str, dst: str, recursive: bool = True) -> DataFrame:
     """Strip-token counts of ``src`` as four alphabet-range files in ``dst``.
 
@@ -122,18 +105,19 @@ def run_alphabet(spark: SparkSession, src: str, dst: str, recursive: bool = True
     start = time.time()
     _prepare(spark, src, dst)
     partials = file_partials(read_lines(spark, src, recursive), "strip").checkpoint(eager=True)
-    counts = _word_counts(partials).withColumn("bucket", alphabet_bucket("word"))
-    io.write_partitioned(counts, dst, "bucket", ALPHABET_BUCKETS)
-    per_bucket = counts.groupBy().agg(*[
-        F.coalesce(F.sum(F.when(F.col("bucket") == k, F.col("cnt"))), F.lit(0).cast("long")).alias(f"partition_{k}_records")
-        for k in range(ALPHABET_BUCKETS)
-    ]).select(F.struct("*").alias("b")).scalar()
-    comb = _combiner_figures(partials)
-    figures = comb.select(
-        "combiner_input_records", "combiner_output_records",
-        *[per_bucket.getField(f"partition_{k}_records").alias(f"partition_{k}_records") for k in range(ALPHABET_BUCKETS)],
-        F.col("combiner_input_records").alias("total_words"),
-        "unique_words",
+    io.write_partitioned(_word_counts(partials).withColumn("bucket", alphabet_bucket("word")), dst, "bucket",
+                         ALPHABET_BUCKETS)
+    # Bucket sums are additive, so they are taken over the per-file rows
+    # directly: all figures come from one aggregation over the partials.
+    word_rows = partials.where(F.col("word").isNotNull()).withColumn("bucket", alphabet_bucket("word"))
+    zero = F.lit(0).cast("long")
+    figures = word_rows.agg(
+        F.coalesce(F.sum("cnt"), zero).alias("combiner_input_records"),
+        F.count(F.lit(1)).alias("combiner_output_records"),
+        *[F.coalesce(F.sum(F.when(F.col("bucket") == k, F.col("cnt"))), zero).alias(f"partition_{k}_records")
+          for k in range(ALPHABET_BUCKETS)],
+        F.coalesce(F.sum("cnt"), zero).alias("total_words"),
+        F.count_distinct("word").alias("unique_words"),
     )
     report = figures.withColumn("processing_time", F.lit(_elapsed_ms(start)).cast("long"))
     io.write_report(report, f"{dst}/{io.REPORT_FOLDER}", [
@@ -159,19 +143,25 @@ def run_sharded(spark: SparkSession, src: str, dst: str, n: int = 4, recursive:
     lines = read_lines(spark, src, recursive)
     map_tasks = lines.rdd.getNumPartitions()
     partials = file_partials(lines, "split").checkpoint(eager=True)
-    counts = _word_counts(partials).withColumn("shard", hash_shard("word", n))
-    io.write_partitioned(counts, dst, "shard", n)
-    comb = _combiner_figures(partials)
-    line_totals = _line_totals(partials).select(F.col("total_lines").alias("t")).scalar()
-    figures = comb.select(
+    io.write_partitioned(_word_counts(partials).withColumn("shard", hash_shard("word", n)), dst, "shard", n)
+    marker = F.col("word").isNull()
+    zero = F.lit(0).cast("long")
+    totals = partials.agg(
+        F.coalesce(F.sum(F.when(~marker, F.col("cnt"))), zero).alias("tokens"),
+        F.count("word").alias("pairs"),
+        F.count_distinct("word").alias("words"),
+        F.coalesce(F.sum(F.when(marker, F.col("cnt"))), zero).alias("lines"),
+    )
+    figures = totals.select(
         F.lit(n).cast("int").alias("reduce_tasks_count"),
-        F.col("combiner_input_records").alias("input_records"),
-        F.col("unique_words").alias("output_records"),
-        F.col("combiner_input_records").alias("total_words"),
+        F.col("tokens").alias("input_records"),
+        F.col("words").alias("output_records"),
+        F.col("tokens").alias("total_words"),
         F.lit(True).alias("combiner_enabled"),
-        "combiner_input_records", "combiner_output_records",
-        line_totals.alias("total_lines_processed"),
-        reduction_pct("combiner_input_records", "combiner_output_records").alias("combiner_reduction_ratio"),
+        F.col("tokens").alias("combiner_input_records"),
+        F.col("pairs").alias("combiner_output_records"),
+        F.col("lines").alias("total_lines_processed"),
+        reduction_pct("tokens", "pairs").alias("combiner_reduction_ratio"),
     )
     elapsed = _elapsed_ms(start)
     speed = F.format_string("%.2f", F.col("total_words") / F.greatest(F.lit(elapsed), F.lit(1)) * F.lit(1000.0))
