@@ -7,7 +7,6 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from wordtally.functions.layout import alphabet_bucket, hash_shard
 from wordtally.functions.text import is_blank, split_words, strip_words, text_lines

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.layout import ALPHABET_BUCKETS, alphabet_bucket, word_hash
 from wordtally.functions.text import words
-from wordtally.operators.counts import word_count
 
 
 def _zero(c: str) -> F.Column:
