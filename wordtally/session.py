@@ -26,8 +26,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Stream state (one entry per message id or word) lives in RocksDB on
-    # local disk instead of the executor heap.
+    # Stream state (one entry per message id or word) is kept in RocksDB
+    # rather than on the executor heap; its durable copy is written to each
+    # query's checkpoint folder on shared storage.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
