@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtally.operators import runs as U
 from wordtally.operators import stats as S
-from wordtally.plans.sql import bucket_of
+from wordtally.plans.sql import bucket_of, token_list
 from wordtally.sources.tables import read_table
 
 
@@ -191,3 +191,37 @@ SELECT CAST(timezone('UTC', started_at) AS DATE) AS day, job, status, count(*)::
        avg((epoch_us(finished_at) - epoch_us(started_at)) / 1000000) AS avg_duration_s,
        max((epoch_us(finished_at) - epoch_us(started_at)) / 1000000) AS max_duration_s
 FROM count_runs GROUP BY 1, 2, 3"""
+
+
+def run_recount_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each successful run's stored output against a recount of the corpus it read."""
+    files = read_table(spark, tables_dir, "corpus_files")
+    lines = read_table(spark, tables_dir, "corpus_lines")
+    return U.recount_check(_runs(spark, tables_dir), files, lines, _outputs(spark, tables_dir))
+
+
+RUN_RECOUNT_CHECK_SQL = f"""WITH {_CLASSIFIED},
+ok AS (SELECT run_id, tokenizer, started_at, regexp_replace(input_path, '/+$', '') || '/' AS prefix
+       FROM count_runs WHERE status = 'SUCCEEDED'),
+cand AS (SELECT ok.run_id, ok.tokenizer, f.file_id,
+                row_number() OVER (PARTITION BY ok.run_id, f.path ORDER BY f.modified_at DESC, f.file_id DESC) AS n
+         FROM corpus_files f JOIN ok ON starts_with(f.path, ok.prefix) AND f.modified_at <= ok.started_at
+         WHERE NOT (f.file_name LIKE '\\_%' ESCAPE '\\' OR f.file_name LIKE '.%')),
+rd AS (SELECT run_id, tokenizer, file_id FROM cand WHERE n = 1),
+ln AS (SELECT DISTINCT ON (file_id, byte_offset) file_id, byte_offset, text FROM corpus_lines),
+tk AS (SELECT * FROM (SELECT rd.run_id, unnest(CASE WHEN rd.tokenizer = 'split' THEN {token_list('ln.text', 'split')}
+                                                    ELSE {token_list('ln.text', 'strip')} END) AS word
+                      FROM rd JOIN ln USING (file_id)) WHERE word <> ''),
+ex AS (SELECT run_id, word, count(*) AS expected FROM tk GROUP BY 1, 2),
+st AS (SELECT v.run_id, v.word, sum(v.cnt) AS stored FROM valid v JOIN ok USING (run_id) GROUP BY 1, 2),
+bo AS (SELECT coalesce(ex.run_id, st.run_id) AS run_id, ex.expected, st.stored
+       FROM ex FULL OUTER JOIN st ON ex.run_id = st.run_id AND ex.word = st.word),
+pr AS (SELECT run_id, sum(expected) AS ew, sum(stored) AS sw, count(expected) AS eu, count(stored) AS su,
+              count(*) FILTER (WHERE stored IS NULL) AS mw, count(*) FILTER (WHERE expected IS NULL) AS xw,
+              count(*) FILTER (WHERE expected <> stored) AS dc FROM bo GROUP BY 1)
+SELECT ok.run_id, coalesce(ew, 0)::BIGINT AS expected_words, coalesce(sw, 0)::BIGINT AS stored_words,
+       coalesce(eu, 0)::BIGINT AS expected_unique, coalesce(su, 0)::BIGINT AS stored_unique,
+       coalesce(mw, 0)::BIGINT AS missing_words, coalesce(xw, 0)::BIGINT AS extra_words,
+       coalesce(dc, 0)::BIGINT AS differing_counts,
+       coalesce(mw, 0) = 0 AND coalesce(xw, 0) = 0 AND coalesce(dc, 0) = 0 AS matches
+FROM ok LEFT JOIN pr USING (run_id)"""
