@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from wordtally.operators import learning as L
 from wordtally.plans.corpus import corpus_counts, corpus_tables
-from wordtally.session import scratch_path
+from wordtally.session import checkpoint_root, scratch_path
 from wordtally.sources.corpus import current_files
 
 HOLDOUT_MODULUS = 5  # labelled files with file_id % 5 == 0 are held out for evaluation
 
 
 def _file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
     return corpus_counts(spark, tables_dir, by=("file_id",))
 
 

@@ -21,7 +21,7 @@ from wordtally.operators import runs as U
 from wordtally.plans.corpus import corpus_tables
 from wordtally.plans.runs import MERGED_RUN_COUNTS_SQL, TYPED_RUN_REPORTS_SQL
 from wordtally.plans.sql import CURRENT_FILES, current_tokens
-from wordtally.session import scratch_path
+from wordtally.session import checkpoint_root, scratch_path
 from wordtally.sources.corpus import clean_line_text, current_files, latest_version, unique_lines
 from wordtally.sources.tables import read_table
 
@@ -159,6 +159,7 @@ def upsert_file_versions(spark: SparkSession, versions: DataFrame, lines: DataFr
     than the whole table.  ``versions`` (path, file_id, modified_at) holds the
     version stored per path; a batch version replaces it only when newer.
     """
+    checkpoint_root(spark)
     slot = F.pmod(F.xxhash64("path"), F.lit(slots)).cast("int")
     incoming = latest_version(visible_versions(versions)).select("path", "file_id", "modified_at")
     have = f"{table_dir}/versions"
@@ -269,6 +270,7 @@ def corpus_ingest_validation_job(spark: SparkSession, tables_dir: str, out_dir:
     returns ``clean`` as stored.
     """
     dst = _out(spark, out_dir, "ingest")
+    checkpoint_root(spark)
     files, lines = corpus_tables(spark, tables_dir)
     checked = corpus_ingest_validation(files, lines).checkpoint(eager=True)
     checked.where(F.col("reason").isNull()).select("path", "line_no", "text").write.mode("overwrite").parquet(
