@@ -29,6 +29,7 @@ def lines_by_file(spark, folder):
 
 
 def test_line_reading_rules(spark, tmp_path):
+    # Made-up files: mixed line endings, a byte-order mark, hidden names, gzip and an empty file.
     d = str(tmp_path / "in")
     write(f"{d}/mixed.txt", b"a\r\nb\rc\n\nd")
     write(f"{d}/final.txt", b"a\n")
@@ -47,6 +48,7 @@ def test_line_reading_rules(spark, tmp_path):
 def test_invalid_utf8_acts_like_punctuation(spark, tmp_path):
     from wordtally.operators.counts import tokens
     d = str(tmp_path / "in")
+    # Deliberately invalid UTF-8, made up for the test.
     write(f"{d}/bad.txt", b"ab\xffcd\n")
     lines = read_lines(spark, d)
     assert [r.word for r in tokens(lines, mode="strip").collect()] == ["abcd"]

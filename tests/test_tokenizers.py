@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from wordtally.functions.layout import alphabet_bucket, hash_shard
 from wordtally.functions.text import is_blank, split_words, strip_words, text_lines
 
-# (input, strip tokens, split tokens)
+# (input, strip tokens, split tokens); made-up strings, including an address-like one.
 TOKEN_CASES = [
     ("Hello, hello HELLO!", "hello hello hello", "hello hello hello"),
     ("don't stop", "dont stop", "don t stop"),
