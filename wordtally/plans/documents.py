@@ -27,8 +27,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     large corpus has far more splits than slots and is left untouched, so no
     shuffle is added at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits read the input as it is.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
