@@ -19,6 +19,7 @@ from wordtally.operators.layout import shard_preview, with_shard
 from wordtally.plans.sql import CURRENT_FILES, clean_token_list, current_tokens, hash_of, strip_token_list
 from wordtally.sources.corpus import current_files, current_lines
 from wordtally.sources.tables import read_table
+from wordtally.session import checkpoint_root
 
 
 def corpus_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +88,10 @@ def tfidf_top_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     files that have tokens.  File sizes are one row per file (broadcast by
     size); document frequencies join on word.
     """
-    per_file = corpus_counts(spark, tables_dir, by=("file_id",))
+    # Per-file counts feed three branches (sizes, document frequencies, weights);
+    # materialise them once instead of tokenizing the text three times.
+    checkpoint_root(spark)
+    per_file = corpus_counts(spark, tables_dir, by=("file_id",)).checkpoint(eager=True)
     sizes = per_file.groupBy("file_id").agg(F.sum("cnt").alias("n"))
     dfs = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_files = sizes.select(F.count(F.lit(1))).scalar()
