@@ -169,8 +169,11 @@ def vocabulary_growth_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_day_files = cur.groupBy("day").agg(F.count(F.lit(1)).alias("files"))
     toks = C.tokens(current_lines(files, lines, "modified_at").withColumn("day", utc_date("modified_at")),
                     keep=["day"])
-    per_day_tokens = toks.groupBy("day").agg(F.count(F.lit(1)).alias("tokens"))
-    first_days = toks.groupBy("word").agg(F.min("day").alias("day"))
+    # One count per (day, word) from a single tokenizing pass; both the daily
+    # token totals and each word's first day are read from it.
+    day_words = toks.groupBy("day", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    per_day_tokens = day_words.groupBy("day").agg(F.sum("cnt").alias("tokens"))
+    first_days = day_words.groupBy("word").agg(F.min("day").alias("day"))
     new_words = first_days.groupBy("day").agg(F.count(F.lit(1)).alias("new_words"))
     zero = F.lit(0).cast("long")
     days = (
