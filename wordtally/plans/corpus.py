@@ -171,7 +171,8 @@ def vocabulary_growth_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
                     keep=["day"])
     # One count per (day, word) from a single tokenizing pass; both the daily
     # token totals and each word's first day are read from it.
-    day_words = toks.groupBy("day", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    checkpoint_root(spark)
+    day_words = toks.groupBy("day", "word").agg(F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True)
     per_day_tokens = day_words.groupBy("day").agg(F.sum("cnt").alias("tokens"))
     first_days = day_words.groupBy("word").agg(F.min("day").alias("day"))
     new_words = first_days.groupBy("day").agg(F.count(F.lit(1)).alias("new_words"))
