@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm import decontamination, line_dedup, packing, quality_rules, simhash
+from wordtally.llm import decontamination, line_dedup, packing, pii, quality_rules, simhash
 from wordtally.sources.tables import read_table
 
 
@@ -44,3 +44,14 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
     return found.select("row.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = pii.with_personal_data(read_table(spark, tables_dir, "documents", "doc_id", "text"))
+    of = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "row.doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*pii.BASE_KINDS))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
