@@ -53,13 +53,16 @@ def repeated_words(hashes: str, width: int = WINDOW_WORDS) -> Column:
         F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0)), 1)
 
 
-def with_counts(documents: DataFrame) -> DataFrame:
+def with_counts(documents: DataFrame, keep_text: bool = True) -> DataFrame:
     """``(row, counts)``: the document and its word, symbol, repeat and line counts (all long).
 
+    ``row`` holds all columns, or without ``keep_text`` all but the text.
+
     Null text has no words.  A line repeats when it holds a word and equals an earlier line.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    frame = documents.select(F.struct("*").alias("row"), text.alias("text"))
+    columns = [F.col(f"`{c}`") for c in documents.columns if keep_text or c != "text"]
+    frame = documents.select(F.struct(*columns).alias("row"), text.alias("text"))
     words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
     frame = frame.select("row", "text", F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"),
                          F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
@@ -100,14 +103,14 @@ def host_rates(counted: DataFrame, host: str = "row.source") -> DataFrame:
         (F.col("failed") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))).alias("rate"))
 
 
-def with_verdicts(documents: DataFrame) -> DataFrame:
+def with_verdicts(documents: DataFrame, keep_text: bool = True) -> DataFrame:
     """``(row, counts, base_failed, kept)`` for every document.
 
     A document fails the base rules with fewer than 20 words or over 30 percent
     repeated words.  It is kept if it passes these and the limits for symbols
     and repeated lines, which are stricter on hosts that fail often.
     """
-    counted = staged(with_counts(documents), "quality-counts")
+    counted = staged(with_counts(documents, keep_text), "quality-counts")
     rates = host_rates(counted)
     return counted.join(rates, F.col("row.source").cast("string").eqNullSafe(F.col("host")), "left").select(
         "row", "counts", _base_failed().alias("base_failed"),

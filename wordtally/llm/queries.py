@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm import decontamination, line_dedup, packing, pii, quality_rules, simhash
+from wordtally.llm import (decontamination, language_id, line_dedup, packing, pii, quality_model, quality_rules, simhash)
 from wordtally.sources.tables import read_table
 
 
@@ -31,8 +31,7 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts and the verdict on each document."""
-    judged = quality_rules.with_verdicts(read_table(spark, tables_dir, "documents", "doc_id", "text", "source")
-                                         .withColumn("text", F.coalesce("text", F.lit(""))))
+    judged = quality_rules.with_verdicts(read_table(spark, tables_dir, "documents", "doc_id", "text", "source"), keep_text=False)
     return judged.select("row.doc_id", *[f"counts.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")], "base_failed", "kept")
 
@@ -55,3 +54,26 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row.doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*pii.BASE_KINDS))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def _fold(folds: int):
+    """A document's fold, from the checksum of its id; without an id, fold 0."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is of good quality; a fifth of the documents is held out from learning."""
+    labels = read_table(spark, tables_dir, "labels", "doc_id", "quality").where(_fold(5) != 0)
+    found = quality_model.scored(read_table(spark, tables_dir, "documents", "doc_id", "text"),
+                                 labels.select("doc_id", F.col("quality").alias("label")))
+    return found.select("row.doc_id", "score").select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    segments, langs = language_id.labelled_segments(docs.where(_fold(4) != 2))
+    found = language_id.with_language(docs.drop("lang"), language_id.train(segments, langs) if segments else None)
+    return found.select("row.doc_id", "lang_pred", "score").select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
