@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm import (decontamination, language_id, line_dedup, packing, pii, quality_model, quality_rules, simhash)
+from wordtally.llm import (decontamination, language_id, line_dedup, packing, pii, quality_model, quality_rules, simhash, warc)
+from wordtally.session import scratch_path
 from wordtally.sources.tables import read_table
 
 
@@ -77,3 +78,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language_id.with_language(docs.drop("lang"), language_id.train(segments, langs) if segments else None)
     return found.select("row.doc_id", "lang_pred", "score").select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages written to web archives, normalised, and read back record by record."""
+    raw, clean = scratch_path(spark, "archives"), scratch_path(spark, "archives-by-record")
+    warc.write_archives(read_table(spark, tables_dir, "pages", "page_id", "url", "html"), raw)
+    page = lambda name: F.regexp_extract(name, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
+    return warc.read_records(warc.normalise(spark, raw, clean)).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
