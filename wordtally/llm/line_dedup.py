@@ -130,10 +130,11 @@ def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     found = staged(_positions(documents, min_words), "line-fingerprints")
     shared = found.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("runs")).alias("size"))
     # A fingerprint of one document can still hold one passage several times.
-    shared = shared.where((F.col("n") > 1) | (F.col("size") > 24)).select("fingerprint")
+    # As a table of its own, so that Spark can split the positions of a very frequent fingerprint.
+    shared = staged(shared.where((F.col("n") > 1) | (F.col("size") > 24)).select("fingerprint"), "repeated-fingerprints")
     around = staged(_extended(found.join(shared, "fingerprint")), "repeated-passages")
-    first = around.groupBy("passage").agg(
-        F.min(F.struct("key", "begin", "end")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = staged(around.groupBy("passage").agg(
+        F.min(F.struct("key", "begin", "end")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "first-passages")
     later = around.join(first, "passage").where(
         (F.col("key") != F.col("first.key")) | (F.col("begin") >= F.col("first.end")))
     kept = _kept_lines(later.select("key", "begin", "end"))
