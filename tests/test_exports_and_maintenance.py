@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from wordtally.sources.slots import SlotTable
 from wordtally.plans import documents, exports, maintenance
 from wordtally.plans.corpus import corpus_counts, corpus_tables
 
@@ -80,7 +81,7 @@ def test_upsert_ends_the_same_in_any_order(spark, sf001, tmp_path):
         dst = str(tmp_path / name)
         for m in order:
             maintenance.upsert_file_versions(spark, dated.where(F.col("m") == F.lit(m)).drop("m"), lines, dst)
-        tables.append(sorted(tuple(r) for r in spark.read.parquet(f"{dst}/counts")
+        tables.append(sorted(tuple(r) for r in SlotTable(spark, dst).read()
                              .select("path", "word", "file_id", "cnt").collect()))
     assert tables[0] == tables[1] and tables[0]
 

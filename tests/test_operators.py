@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from wordtally.operators.ranking import by_count_then_word, global_rank
-from wordtally.operators.similarity import connected_components, groups_of_two_or_more
+from wordtally.operators.similarity import file_groups, groups_of_two_or_more
 from wordtally.sources.files import numbered_lines
 
 
@@ -28,7 +28,7 @@ def test_components_of_a_long_chain_and_a_pair(spark):
     edges = spark.createDataFrame(chain + [(100, 101)], "file_a long, file_b long")
     vertices = spark.createDataFrame([(i,) for i in [*range(1, 31), 100, 101, 500]], "file_id long")
     got = {r.file_id: (r.group_id, r.group_size) for r in
-           groups_of_two_or_more(connected_components(edges, vertices)).collect()}
+           groups_of_two_or_more(file_groups(edges, vertices)).collect()}
     assert got == {**{i: (1, 30) for i in range(1, 31)}, 100: (100, 2), 101: (100, 2)}
 
 

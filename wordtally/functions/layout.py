@@ -44,11 +44,10 @@ def word_hash(word: Column | str) -> Column:
     modulus is applied inside the fold so no step can overflow a long.
     """
     w = _col(word)
-    codes = F.transform(F.sequence(F.lit(1), F.length(w)), lambda i: F.ascii(F.substring(w, i, 1)))
     return F.aggregate(
-        F.when(F.length(w) > 0, codes).otherwise(F.array().cast("array<int>")),
+        F.when(F.length(w) > 0, F.split(w, "")).otherwise(F.array().cast("array<string>")),
         F.lit(HASH_SEED).cast("long"),
-        lambda h, c: (h * F.lit(HASH_MULTIPLIER) + c) % F.lit(HASH_MODULUS),
+        lambda h, c: (h * F.lit(HASH_MULTIPLIER) + F.ascii(c)) % F.lit(HASH_MODULUS),
     )
 
 

@@ -38,6 +38,10 @@ def non_ascii_loss(lines: DataFrame, text_col: str = "text", by: str = "file_id"
     )
 
 
+# Lines of nothing but white space, no-break and ideographic spaces included.
+WHITE_SPACE_ONLY = r"^[\t-\r\x{85}\p{Z}]*\z"
+
+
 def comparable_text(text_col: str = "text") -> F.Column:
     """Line text with one leading U+FEFF and one trailing CR removed."""
     t = F.col(text_col)
@@ -53,7 +57,7 @@ def duplicate_lines(lines: DataFrame, text_col: str = "text", by: str = "file_id
     """
     per_file = (
         lines.select(by, comparable_text(text_col).alias("text"))
-        .where(~is_blank("text"))
+        .where(~F.regexp_like("text", F.lit(WHITE_SPACE_ONLY)))
         .groupBy("text", by)
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -164,7 +164,9 @@ def typed_reports(runs: DataFrame, report_lines: DataFrame) -> DataFrame:
     name for it); a value that does not parse gives null.  Figures are taken
     as written.
     """
-    fields = report_fields(report_lines)
+    # A run whose lines are all malformed still has a row.
+    fields = unique_report_lines(report_lines).select(
+        "run_id", "line_no", P.report_metric("line").alias("metric"), P.report_value("line").alias("value"))
     raw = {m: _first_value(m) for names in REPORT_FIELDS.values() for m in names}
     raw["output_records"] = _first_value("output_records")
     raw["combiner_reduction_ratio"] = _first_value("combiner_reduction_ratio")

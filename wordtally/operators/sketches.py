@@ -7,6 +7,7 @@ across partitions, so memory does not grow with the corpus.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 SAMPLE_SCALE = 10_000  # sampling resolution: keep-probabilities are multiples of 1/10,000
 
 
+# The most counters a frequent-items sketch can have, as a power of two.
+MAX_TRACKED = 1 << 19
+
+
 def distinct_estimate(token_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """One row ``distinct_words``: HyperLogLog++ estimate of the distinct words.
 
@@ -23,16 +28,20 @@ def distinct_estimate(token_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     return token_rows.agg(F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words"))
 
 
-def heavy_hitters(token_rows: DataFrame, min_share: float = 0.001, tracked: int = 65536,
-                  candidates: int = 4000) -> DataFrame:
+def heavy_hitters(token_rows: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Words whose share of all tokens is at least ``min_share``, with estimated counts.
 
-    One pass: the token total and a frequent-items sketch of ``tracked``
-    counters are aggregated together.  The sketch's error is far below
-    ``min_share / 4`` of the total, so words are kept when their estimate
+    One pass: the token total and a frequent-items sketch are aggregated
+    together.  Both the sketch's counters and the words it returns follow from
+    ``min_share``; a share too small for the largest sketch is an error.  The
+    sketch's error is far below ``min_share / 4`` of the total, so words are kept when their estimate
     reaches three quarters of the threshold: every word at or above the
     threshold is kept and none below half of it.
     """
+    # Fewer than 2 / min_share words can reach half the threshold.
+    candidates, tracked = math.ceil(2 / min_share), 1 << math.ceil(math.log2(32 / min_share))
+    if tracked > MAX_TRACKED:
+        raise ValueError(f"min_share must be at least {32 / MAX_TRACKED:.2g}")
     agg = token_rows.agg(
         F.count(F.lit(1)).alias("t"),
         F.expr(f"approx_top_k(word, {int(candidates)}, {int(tracked)})").alias("top"),

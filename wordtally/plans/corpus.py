@@ -311,7 +311,7 @@ DUPLICATE_LINES_ACROSS_FILES_SQL = f"""WITH {CURRENT_FILES},
 t AS (SELECT file_id, regexp_replace(CASE WHEN starts_with(text, chr(65279)) THEN substr(text, 2) ELSE text END,
                                      '\\r$', '') AS tx FROM current_lines)
 SELECT tx AS text, count(DISTINCT file_id)::BIGINT AS files, count(*)::BIGINT AS occurrences
-FROM t WHERE NOT regexp_full_match(tx, '[ \\t\\r\\f\\n]*') GROUP BY tx HAVING count(DISTINCT file_id) >= 2"""
+FROM t WHERE NOT regexp_full_match(tx, '[\\t-\\r\\x{{85}}\\p{{Z}}]*') GROUP BY tx HAVING count(DISTINCT file_id) >= 2"""
 
 
 def exact_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:

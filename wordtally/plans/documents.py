@@ -19,25 +19,8 @@ from wordtally.functions.text import text_lines, words
 from wordtally.sources.text import to_lines
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input of fewer splits than task slots over all slots.
-
-    Tokenizing is CPU-bound and runs where the data is read; a table stored
-    as a single large row group would otherwise be tokenized by one task.  A
-    large corpus has far more splits than slots and is left untouched, so no
-    shuffle is added at scale.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan's splits read the input as it is.
-        return df
-    return df.repartition(slots) if splits < slots else df
-
-
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    return spread_small_input(read_table(spark, tables_dir, "documents", *columns))
+    return read_table(spark, tables_dir, "documents", *columns)
 
 
 def _doc_tokens_sql(mode: str, *cols: str) -> str:
@@ -110,7 +93,7 @@ LANGUAGE_WORD_COUNTS_SQL = (f"SELECT lang, word, count(*)::BIGINT AS cnt FROM ({
 
 def role_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strip-token counts per conversation role, with the conversations using each word."""
-    turns = spread_small_input(read_table(spark, tables_dir, "conversations", "conv_id", "role", "text"))
+    turns = read_table(spark, tables_dir, "conversations", "conv_id", "role", "text")
     return C.counts_with_groups(turns, "conversations", "conv_id", mode="strip", by=["role"])
 
 

@@ -23,6 +23,7 @@ from wordtally.plans.runs import MERGED_RUN_COUNTS_SQL, TYPED_RUN_REPORTS_SQL
 from wordtally.plans.sql import CURRENT_FILES, current_tokens
 from wordtally.session import checkpoint_root, scratch_path
 from wordtally.sources.corpus import clean_line_text, current_files, latest_version, unique_lines
+from wordtally.sources.slots import SLOTS, SlotTable, slot_of
 from wordtally.sources.tables import read_table
 
 BATCH_PERIODS = ("day", "week", "month")
@@ -76,8 +77,9 @@ def _period_start(ts: str, period: str) -> F.Column:
 
 def _file_word_counts(lines: DataFrame, versions: DataFrame, keep: list[str]) -> DataFrame:
     """Strip counts per version in ``versions`` (which has ``file_id`` and ``keep`` columns)."""
-    rows = unique_lines(lines.select("file_id", "byte_offset", "text")).join(versions.select("file_id", *keep),
-                                                                            "file_id")
+    # Only the lines of these files are shuffled to remove copies.
+    own = lines.join(versions.select("file_id"), "file_id", "left_semi")
+    rows = unique_lines(own.select("file_id", "byte_offset", "text")).join(versions.select("file_id", *keep), "file_id")
     return C.word_count(rows, mode="strip", by=keep)
 
 
@@ -85,36 +87,38 @@ def _file_word_counts(lines: DataFrame, versions: DataFrame, keep: list[str]) ->
 
 def incremental_word_counts(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str,
                             period: str = "day", max_batches: int | None = None) -> DataFrame:
-    """Bring stored strip counts up to date with the files that landed since the last batch.
-
-    Files are taken in batches by the UTC ``period`` of their ``modified_at``.
-    Each batch is one snapshot folder ``batch-<n>-<period start>`` holding
-    ``counts`` (word, cnt) and ``applied`` (path, file_id, modified_at, the
-    version counted for each path), published atomically.  A run resumes
-    after the newest published batch; a newer version of a path adds its
+    """Bring stored strip counts up to date with the file versions that no earlier batch has seen.
+
+    Versions are taken in batches by the UTC ``period`` of their
+    ``modified_at``; one that lands in a period already processed makes a new
+    batch of its own.  Each batch is one snapshot folder ``batch-<n>-<period start>``
+    holding ``counts`` (word, cnt), ``applied`` (path, file_id, modified_at, the
+    version counted for each path) and ``seen`` (the file_id of every version
+    looked at), published atomically.  A newer version of a path adds its
     counts and subtracts those of the version it replaces, and an older one
-    arriving late is ignored.  ``max_batches`` stops early (as a stop would);
+    arriving late changes nothing.  ``max_batches`` stops early (as a stop would);
     calling again continues.  Returns the stored counts (word, cnt > 0).
     """
     batches = sorted(n for n in _list_names(spark, state_dir) if n.startswith("batch-"))
     last = batches[-1] if batches else None
-    done_until = last.split("-", 2)[2] if last else None
     visible = visible_versions(files).withColumn("period", _period_start("modified_at", period))
-    pending = visible.select("period").distinct()
-    if done_until:
-        pending = pending.where(F.col("period") > F.lit(done_until).cast("date"))
+    pending = visible
+    if last:
+        pending = pending.join(spark.read.parquet(f"{state_dir}/{last}/seen"), "file_id", "left_anti")
     # One value per pending period: a short list of batch boundaries.
-    todo = [r["period"] for r in pending.orderBy("period").collect()]
+    todo = [r["period"] for r in pending.select("period").distinct().orderBy("period").collect()]
     if max_batches is not None:
         todo = todo[:max_batches]
 
     seq = int(last.split("-")[1]) if last else 0
     for start in todo:
         prev = f"{state_dir}/{last}" if last else None
-        in_batch = latest_version(visible.where(F.col("period") == F.lit(start)))
         applied = (spark.read.parquet(f"{prev}/applied") if prev
                    else spark.createDataFrame([], "path string, file_id bigint, modified_at timestamp"))
+        seen = spark.read.parquet(f"{prev}/seen") if prev else spark.createDataFrame([], "file_id bigint")
         counts = spark.read.parquet(f"{prev}/counts") if prev else spark.createDataFrame([], "word string, cnt bigint")
+        landed = visible.where(F.col("period").eqNullSafe(F.lit(start))).join(seen, "file_id", "left_anti")
+        in_batch = latest_version(landed)
         cand = in_batch.select("path", "file_id", "modified_at").join(
             applied.select("path", F.col("file_id").alias("old_id"), F.col("modified_at").alias("old_at")),
             "path", "left")
@@ -129,10 +133,11 @@ def incremental_word_counts(spark: SparkSession, files: DataFrame, lines: DataFr
         new_applied = applied.join(winners.select("path"), "path", "left_anti").unionByName(
             winners.select("path", "file_id", "modified_at"))
         seq += 1
-        name = f"batch-{seq:06d}-{start.isoformat()}"
+        name = f"batch-{seq:06d}-{start.isoformat() if start else 'undated'}"
         tmp = f"{state_dir}/_tmp-{uuid.uuid4().hex}"
         new_counts.write.mode("overwrite").parquet(f"{tmp}/counts")
         new_applied.write.mode("overwrite").parquet(f"{tmp}/applied")
+        seen.unionByName(landed.select("file_id")).write.mode("overwrite").parquet(f"{tmp}/seen")
         _publish(spark, tmp, f"{state_dir}/{name}")
         last = name
     if last is None:
@@ -150,43 +155,35 @@ def incremental_word_count_job(spark: SparkSession, tables_dir: str, state_dir:
 # --- per-path upsert ------------------------------------------------------------------------------
 
 def upsert_file_versions(spark: SparkSession, versions: DataFrame, lines: DataFrame, table_dir: str,
-                         slots: int = 64) -> None:
+                         slots: int = SLOTS) -> None:
     """Apply a batch of file versions to the per-path word-count table under ``table_dir``.
 
-    The table ``counts`` (path, word, file_id, cnt) is partitioned by ``slot``,
-    a hash of the path, and only the slots of changed paths are rewritten
-    (dynamic partition overwrite), so a batch costs what it touches rather
-    than the whole table.  ``versions`` (path, file_id, modified_at) holds the
-    version stored per path; a batch version replaces it only when newer.
+    The table (path, word, file_id, cnt) is split into slots by a hash of the
+    path and only the slots of changed paths are rewritten, so a batch costs
+    what it touches.  A path whose new version has no tokens loses its rows.
+    ``versions`` (path, file_id, modified_at) holds the version stored per path; a
+    batch version replaces it only when newer.  Counts and versions change together or not at all.
     """
     checkpoint_root(spark)
-    slot = F.pmod(F.xxhash64("path"), F.lit(slots)).cast("int")
+    store = SlotTable(spark, table_dir)
     incoming = latest_version(visible_versions(versions)).select("path", "file_id", "modified_at")
-    have = f"{table_dir}/versions"
-    stored = (spark.read.parquet(have) if _list_names(spark, have)
-              else spark.createDataFrame([], "path string, file_id bigint, modified_at timestamp"))
+    stored = store.part("versions")
+    if stored is None:
+        stored = spark.createDataFrame([], "path string, file_id bigint, modified_at timestamp")
     cand = incoming.join(stored.select("path", F.col("file_id").alias("old_id"),
                                        F.col("modified_at").alias("old_at")), "path", "left")
     winners = cand.where(_newer("modified_at", "file_id", "old_at", "old_id")).select(
-        "path", "file_id", "modified_at", slot.alias("slot")).checkpoint(eager=True)
-    if winners.isEmpty():
+        "path", "file_id", "modified_at", slot_of(["path"], slots).alias("slot")).checkpoint(eager=True)
+    touched = [r.slot for r in winners.select("slot").distinct().collect()]  # at most ``slots`` numbers
+    if not touched:
         return
-    fresh = _file_word_counts(lines, winners, ["path", "file_id", "slot"])
-    counts_dir = f"{table_dir}/counts"
-    touched = winners.select("slot").distinct()
-    if _list_names(spark, counts_dir):
-        kept = (spark.read.parquet(counts_dir).join(touched, "slot", "left_semi")
-                .join(winners.select("path"), "path", "left_anti"))
-        rewritten = kept.unionByName(fresh.select(*kept.columns))
-    else:
-        rewritten = fresh.select("path", "word", "file_id", "cnt", "slot")
-    # Materialise before overwriting the partitions it was read from.
-    rewritten = rewritten.checkpoint(eager=True)
-    (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("slot").parquet(counts_dir))
+    rows = _file_word_counts(lines, winners, ["path", "file_id", "slot"]).select("path", "word", "file_id", "cnt", "slot")
+    old = store.read(touched)
+    if old is not None:
+        rows = rows.unionByName(old.join(winners.select("path"), "path", "left_anti").withColumn("slot", slot_of(["path"], slots)))
     new_versions = stored.join(winners.select("path"), "path", "left_anti").unionByName(
-        winners.select("path", "file_id", "modified_at")).checkpoint(eager=True)
-    new_versions.write.mode("overwrite").parquet(have)
+        winners.select("path", "file_id", "modified_at"))
+    store.replace(rows, touched, {"versions": new_versions})
 
 
 def file_version_upsert_job(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
@@ -196,10 +193,11 @@ def file_version_upsert_job(spark: SparkSession, tables_dir: str, table_dir: str
     dst = _out(spark, table_dir, "upsert")
     dated = files.withColumn("period", _period_start("modified_at", period))
     for start in [r["period"] for r in dated.select("period").distinct().orderBy("period").collect()]:
-        upsert_file_versions(spark, dated.where(F.col("period") == F.lit(start)), lines, dst)
-    if not _list_names(spark, f"{dst}/counts"):
+        upsert_file_versions(spark, dated.where(F.col("period").eqNullSafe(F.lit(start))), lines, dst)
+    stored = SlotTable(spark, dst).read()
+    if stored is None:
         return spark.createDataFrame([], "path string, word string, file_id bigint, cnt bigint")
-    return spark.read.parquet(f"{dst}/counts").select("path", "word", "file_id", "cnt")
+    return stored.select("path", "word", "file_id", "cnt")
 
 
 # --- merges and ingests ---------------------------------------------------------------------------

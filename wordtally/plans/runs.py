@@ -45,7 +45,7 @@ _REPORTS = r"""
 rl AS (SELECT DISTINCT ON (run_id, report_name, line_no) run_id, report_name, line_no, line FROM run_reports),
 rf AS (SELECT run_id, line_no, regexp_extract(line, '^([^\t]+)\t([^\t]*)$', 1) AS metric,
               regexp_extract(line, '^([^\t]+)\t([^\t]*)$', 2) AS value
-       FROM rl WHERE regexp_full_match(line, '[^\t]+\t[^\t]*')),
+       FROM rl),
 rp AS (SELECT run_id,
          arg_min(value, line_no) FILTER (WHERE metric = 'processing_time') AS pt,
          arg_min(value, line_no) FILTER (WHERE metric = 'total_processing_time') AS tpt,

@@ -70,12 +70,11 @@ def count_lines(counts: DataFrame) -> Column:
 def write_counts(counts: DataFrame, path: str) -> None:
     """One file of ``word<TAB>count`` lines sorted by word, replacing earlier output.
 
-    The counts are range-partitioned by word (in parallel) and the single
-    writing task then reads the ranges in order, sorting one range at a time,
-    so no task ever sorts the whole vocabulary.  A single file still has one
-    writer; for very large vocabularies use :func:`write_range_partitioned`.
+    A single file has one writer, which sorts the counts it receives (and
+    spills to disk as needed), so the order never depends on where partitions
+    lie.  For very large vocabularies use :func:`write_range_partitioned`.
     """
-    (counts.orderBy("word").coalesce(1).select(count_lines(counts).alias("value"))
+    (counts.repartition(1).sortWithinPartitions("word").select(count_lines(counts).alias("value"))
      .write.mode("overwrite").text(path))
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import text_lines
+from wordtally.functions.text import is_hidden_name, text_lines
 
 
 def decoded_file_path(col: Column) -> Column:
@@ -36,7 +36,8 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataF
     reader = spark.read.format("text")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.load(path).select(
+    # Spark itself reads names like ``_k=v.txt``.
+    return reader.load(path).where(~is_hidden_name("_metadata.file_name")).select(
         decoded_file_path(F.col("_metadata.file_path")).alias("source"), F.col("value").alias("text")
     )
 
