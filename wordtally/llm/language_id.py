@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtally.llm.staging import uniform_sample
+
 SEGMENT_BYTES = 64
 UNITS = 8
 # Most labelled documents that training reads, and segments it takes from each.
@@ -156,12 +158,13 @@ def document_probabilities(net: Network, texts: list[bytes]) -> np.ndarray:
 
 def labelled_segments(documents: DataFrame, most: int = SAMPLE_DOCUMENTS) -> tuple[list[bytes], list[str]]:
     """Up to ``SAMPLE_SEGMENTS`` segments from anywhere in each of about ``most`` documents with ``text`` and ``lang``."""
-    rows = documents.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
+    labelled = documents.where(F.col("lang").isNotNull())
+    rows = labelled.where(F.col("text").rlike(r"\p{L}"))
     # The smallest hashes are a uniform sample that is the same in every run.
     keyed = rows.select(F.xxhash64("text").alias("h"), "lang", F.encode("text", "UTF-8").alias("b"))
     spots = F.transform(F.sequence(F.lit(1), F.lit(SAMPLE_SEGMENTS)), lambda i: F.substring(
         "b", F.pmod(F.xxhash64("h", i), F.greatest(F.lit(1), F.octet_length("b") - SEGMENT_BYTES)).cast("int") + 1, F.lit(SEGMENT_BYTES)))
-    sample = keyed.select("h", "lang", spots.alias("segments")).orderBy("h", "lang").limit(most).collect()
+    sample = uniform_sample(keyed, F.col("h"), most, labelled.count()).select("lang", spots.alias("segments")).collect()
     pairs = [(bytes(s), r.lang) for r in sample for s in r.segments]
     return [s for s, _ in pairs], [lang for _, lang in pairs]
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtally.llm.staging import staged
+from wordtally.llm.staging import staged, uniform_sample
 
 BUCKETS = 4096
 DIMENSIONS = 32
@@ -186,7 +186,7 @@ def fit_classifier(labelled: DataFrame, most: int = SAMPLE_DOCUMENTS) -> Classif
     Without rows, every document scores one half.
     """
     sample = labelled.where("features is not null and label is not null").select("features", F.col("label").cast("double"))
-    rows = sample.orderBy(F.xxhash64("features"), "label").limit(most).collect()
+    rows = uniform_sample(sample, F.xxhash64("features", "label"), most, sample.count()).collect()
     x = np.array([np.frombuffer(r.features, np.float32) for r in rows], float).reshape(-1, FEATURES)
     return train(x, np.array([r.label for r in rows]))
 

@@ -27,3 +27,12 @@ def document_key() -> Column:
     """
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("a"),
                     F.xxhash64(F.lit(7), F.col("text")).alias("b"))
+
+
+def uniform_sample(df: DataFrame, key: Column, most: int, size: int) -> DataFrame:
+    """About ``most`` of the ``size`` rows of ``df``, and never more: those with the smallest hashes ``key``.
+
+    A share of the hashes is cut off first, so that what tasks send on does not grow with their number.
+    """
+    share = min(1.0, 1.2 * most / max(size, 1))
+    return df.where(F.pmod(key, F.lit(1 << 30)) < int(share * (1 << 30))).orderBy(key).limit(most)
