@@ -26,6 +26,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoints go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state (one entry per message id or word) is kept in RocksDB
     # rather than on the executor heap; its durable copy is written to each
     # query's checkpoint folder on shared storage.
@@ -58,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running on a cluster")
         configured = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(configured)
