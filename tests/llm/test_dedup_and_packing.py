@@ -36,7 +36,8 @@ ODD = [None, "", " ", "\n\n", "one", "!!", "É è x", "a" * 70_000, "word " * 3
 
 def test_pieces_match_the_vocabulary_and_fill_sequences_without_gaps(spark):
     rng = random.Random(1)
-    texts = ODD[:7] + ["<|endoftext|> a", "don't  stop\n\n\tnow 123 ٣ \u0085   　x", "😀" * 40] + [
+    texts = ODD[:7] + ["<|endoftext|> a", "don't  stop\n\n\tnow 123 ٣ \u0085   　x", "😀" * 40,
+                       " " * 3000 + "\n" * 2000 + "x" + "\t" * 1001, "a" + "\u3000" * 1500 + "\x1c" * 1500 + " b"] + [
         " ".join(rng.choices(["the", "Thing", "éa", "12", "\n", "###"], k=rng.randint(1, 3000))) for _ in range(40)]
     rows = packing.packed(packing.token_pieces(documents(spark, texts))).collect()
     vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -61,6 +62,11 @@ def test_pieces_match_the_vocabulary_and_fill_sequences_without_gaps(spark):
     assert len(sequences) <= -(-sum(r.length for r in rows) // 1024) + 2
 
 
+def test_millions_of_spaces_are_tokenized():
+    encode = packing.encoder(os.environ["TOKENIZER_DIR"]).encode
+    assert encode(" " * 2_000_000 + "x")[-1:] == encode(" x") and len(encode("\n" * 2_000_000)) >= 1000
+
+
 @pytest.mark.parametrize("size", [0, 1, 50, 20_000])
 def test_plan_uses_every_piece_once_and_is_near_the_lower_bound(size):
     lengths = np.minimum(np.random.default_rng(size).lognormal(5.5, 1, size).astype(int) + 1, 1024).tolist()

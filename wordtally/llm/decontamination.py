@@ -191,12 +191,13 @@ def _merged(a: list, b: list) -> list[tuple[int, int]]:
     return [tuple(x) for x in out]
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str | None]]]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[bool, list[tuple[str | None, str | None]]]]:
+    """The items in blocks, read one at a time, each with whether it is the last."""
     rows = benchmark.select(F.col("item_id").cast("string").alias("name"), F.col("text").cast("string").alias("text"))
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n = size // block_bytes + 1
     for i in range(n):
-        yield [tuple(r) for r in rows.where(F.pmod(F.xxhash64("name", "text"), F.lit(n)) == i).collect()]
+        yield i == n - 1, [tuple(r) for r in rows.where(F.pmod(F.xxhash64("name", "text"), F.lit(n)) == i).collect()]
 
 
 def with_passages(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, cut: bool = False,
@@ -215,10 +216,9 @@ def with_passages(documents: DataFrame, benchmark: DataFrame, width: int = WINDO
     frame = documents.select(row.alias("row"), F.col("text").cast("string").alias("text"), F.lit(0).cast("long").alias("n_words"),
                              F.expr("cast(array() as array<struct<begin: long, end: long>>)").alias("spans"),
                              F.expr("cast(array() as array<string>)").alias("items"))
-    blocks = list(_blocks(benchmark, block_bytes)) if block_bytes else []
     schema = frame.schema
-    for number, block in enumerate(blocks):
-        phrases, final = Phrases(block, width), number == len(blocks) - 1
+    for final, block in _blocks(benchmark, block_bytes):
+        phrases = Phrases(block, width)
 
         def scan(batches: Iterator[pa.RecordBatch], phrases=phrases, final=final) -> Iterator[pa.RecordBatch]:
             for whole in batches:

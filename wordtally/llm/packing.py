@@ -20,6 +20,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -39,15 +40,39 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The vocabulary's published split pattern.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# Runs of white space that the split pattern would need too much memory for.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(tokenizer_dir: str) -> tiktoken.Encoding:
+class Encoder:
     """The byte-level BPE vocabulary in ``tokenizer_dir``; every string is ordinary text to it."""
-    with open(os.path.join(tokenizer_dir, RANKS_FILE), "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def __init__(self, tokenizer_dir: str):
+        with open(os.path.join(tokenizer_dir, RANKS_FILE), "rb") as f:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self._split, self._unsplit = (
+            tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            for pattern in (SPLIT_PATTERN, "(?s:.+)"))
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a text of any length.
+
+        The split pattern makes one piece of a run of white space, without its
+        last character if more text follows.  Long runs are cut out here by the same rule.
+        """
+        ids, done = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self._split(text[done:run.start()]) + self._unsplit(text[run.start():end])
+            done = end
+        return ids + self._split(text[done:])
+
+
+@functools.lru_cache(maxsize=2)
+def encoder(tokenizer_dir: str) -> Encoder:
+    return Encoder(tokenizer_dir)
 
 
 def token_pieces(documents: DataFrame, capacity: int = SEQUENCE_TOKENS,
@@ -61,7 +86,7 @@ def token_pieces(documents: DataFrame, capacity: int = SEQUENCE_TOKENS,
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"]).encode_ordinary
+        encode = encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"]).encode
         part = TaskContext.get().partitionId()
         seen: Counter[int] = Counter()
         for batch in batches:
