@@ -249,48 +249,3 @@ def status_daily(runs: DataFrame) -> DataFrame:
         F.avg("d").alias("avg_duration_s"),
         F.max("d").alias("max_duration_s"),
     )
-
-
-def recount_check(runs: DataFrame, files: DataFrame, lines: DataFrame, output_lines: DataFrame) -> DataFrame:
-    """Recount what each successful run read and compare it with the run's stored output.
-
-    A run read the visible files below its ``input_path`` as they stood when it
-    started: per path the newest version modified no later than
-    ``started_at``.  Those lines are counted with the run's tokenizer and
-    compared word by word with the run's valid stored lines.  The runs table
-    is metadata, so matching files to runs is a join on a path prefix against
-    a small side; the recount itself is an ordinary keyed aggregation.
-    """
-    from wordtally.functions.text import is_hidden_name, words
-    from wordtally.sources.corpus import unique_lines
-
-    ok = runs.where(F.col("status") == "SUCCEEDED").select(
-        "run_id", "tokenizer", "started_at",
-        F.concat(F.regexp_replace("input_path", "/+$", ""), F.lit("/")).alias("prefix"))
-    visible = files.where(~is_hidden_name("file_name")).select("file_id", "path", "modified_at")
-    candidates = visible.join(ok, F.col("path").startswith(F.col("prefix")) & (F.col("modified_at") <= F.col("started_at")))
-    newest = Window.partitionBy("run_id", "path").orderBy(F.col("modified_at").desc(), F.col("file_id").desc())
-    read = candidates.withColumn("_n", F.row_number().over(newest)).where("_n = 1").select("run_id", "tokenizer", "file_id")
-    text = unique_lines(lines.select("file_id", "byte_offset", "text")).join(read, "file_id")
-    toks = F.when(F.col("tokenizer") == "split", words("text", "split")).otherwise(words("text", "strip"))
-    expected = text.select("run_id", F.explode(toks).alias("word")).groupBy("run_id", "word").agg(
-        F.count(F.lit(1)).alias("expected"))
-    stored = valid_output_counts(output_lines).join(ok.select("run_id"), "run_id").groupBy("run_id", "word").agg(
-        F.sum("cnt").alias("stored"))
-    both = expected.join(stored, ["run_id", "word"], "full")
-    zero = F.lit(0).cast("long")
-    per_run = both.groupBy("run_id").agg(
-        F.coalesce(F.sum("expected"), zero).alias("expected_words"),
-        F.coalesce(F.sum("stored"), zero).alias("stored_words"),
-        F.count("expected").alias("expected_unique"),
-        F.count("stored").alias("stored_unique"),
-        F.count(F.when(F.col("stored").isNull(), True)).alias("missing_words"),
-        F.count(F.when(F.col("expected").isNull(), True)).alias("extra_words"),
-        F.count(F.when(F.col("expected") != F.col("stored"), True)).alias("differing_counts"),
-    )
-    report = ok.select("run_id").join(per_run, "run_id", "left").select(
-        "run_id", *[F.coalesce(c, zero).alias(c) for c in (
-            "expected_words", "stored_words", "expected_unique", "stored_unique",
-            "missing_words", "extra_words", "differing_counts")])
-    return report.withColumn(
-        "matches", (F.col("missing_words") == 0) & (F.col("extra_words") == 0) & (F.col("differing_counts") == 0))

@@ -16,6 +16,7 @@ from wordtally.operators import counts as C
 from wordtally.operators import ngrams as G
 from wordtally.operators import ranking as R
 from wordtally.operators.layout import shard_preview, with_shard
+from wordtally.operators.spelling import spelling_corrections
 from wordtally.plans.sql import CURRENT_FILES, clean_token_list, current_tokens, hash_of, strip_token_list
 from wordtally.sources.corpus import current_files, current_lines
 from wordtally.sources.tables import read_table
@@ -369,3 +370,20 @@ def per_file_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PER_FILE_WORD_COUNTS_SQL = f"""WITH {_TOKENS}
 SELECT file_id, path, word, count(*)::BIGINT AS cnt FROM tokens GROUP BY 1, 2, 3"""
+
+
+# --- spelling ------------------------------------------------------------------------------------
+
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that look like misspellings of a much more frequent word, with that word."""
+    checkpoint_root(spark)
+    return spelling_corrections(corpus_counts(spark, tables_dir).checkpoint(eager=True))
+
+
+SPELLING_SUGGESTIONS_SQL = f"""WITH {_COUNTS},
+w AS (SELECT word, cnt FROM c WHERE regexp_full_match(word, '[a-z]{{4,}}')),
+p AS (SELECT w.word, w.cnt, s.word AS suggestion, s.cnt AS suggestion_cnt,
+             row_number() OVER (PARTITION BY w.word ORDER BY s.cnt DESC, s.word) AS n
+      FROM w JOIN w s ON s.cnt >= 10 * w.cnt AND abs(length(s.word) - length(w.word)) <= 1
+       AND damerau_levenshtein(w.word, s.word) = 1)
+SELECT word, cnt::BIGINT AS cnt, suggestion, suggestion_cnt::BIGINT AS suggestion_cnt FROM p WHERE n = 1"""

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from wordtally.functions.text import is_hidden_name
 from wordtally.functions.time import utc_date
 from wordtally.operators import counts as C
+from wordtally.operators import run_inputs as I
 from wordtally.operators import runs as U
-from wordtally.plans.corpus import corpus_tables
+from wordtally.operators.postings import line_postings
+from wordtally.plans.corpus import corpus_lines_of, corpus_tables
 from wordtally.plans.runs import MERGED_RUN_COUNTS_SQL, TYPED_RUN_REPORTS_SQL
-from wordtally.plans.sql import CURRENT_FILES, current_tokens
+from wordtally.plans.sql import CURRENT_FILES, clean_token_list, current_tokens
 from wordtally.session import checkpoint_root, scratch_path
 from wordtally.sources.corpus import clean_line_text, current_files, latest_version, unique_lines
 from wordtally.sources.slots import SLOTS, SlotTable, slot_of
@@ -281,6 +283,59 @@ def corpus_ingest_validation_job(spark: SparkSession, tables_dir: str, out_dir:
     return spark.read.parquet(f"{dst}/clean")
 
 
+CORPUS_ROOT = "/data/corpus"
+
+
+def stale_output_rerun_job(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
+                           corpus_root: str = CORPUS_ROOT) -> DataFrame:
+    """Plan which stored outputs to count again, because the files below their input folder changed.
+
+    Replaces the table ``plan`` under ``table_dir`` as a whole and returns it as stored.
+    """
+    files = read_table(spark, tables_dir, "corpus_files", "file_id", "path", "file_name", "byte_size", "modified_at")
+    store = SlotTable(spark, _out(spark, table_dir, "rerun-plan"))
+    store.replace_part("plan", I.stale_outputs(
+        read_table(spark, tables_dir, "count_runs"), read_table(spark, tables_dir, "run_input_files"), files, corpus_root))
+    return store.part("plan")
+
+
+# --- search index ---------------------------------------------------------------------------------
+
+def inverted_index_job(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Build the positional search index of the current corpus: ``(word, path, byte_offset, positions)``.
+
+    Entries are range-partitioned and sorted by word, path and offset: a very
+    frequent word spreads over several files, and a filter on ``word`` reads only the
+    row groups whose value range holds it.  The new index replaces an earlier one
+    under ``table_dir`` in one step; a search goes on with the old one until then.
+    """
+    order = ("word", "path", "byte_offset")
+    entries = line_postings(corpus_lines_of(spark, tables_dir, "path"), ["path", "byte_offset"])
+    store = SlotTable(spark, _out(spark, table_dir, "search-index"))
+    store.replace_part("index", entries.repartitionByRange(*order).sortWithinPartitions(*order))
+    return store.part("index")
+
+
+INVERTED_INDEX_SQL = f"""WITH {CURRENT_FILES},
+w AS (SELECT path, byte_offset, {clean_token_list('text', 'strip')} AS ws FROM current_lines),
+t AS (SELECT path, byte_offset, unnest(ws) AS word, generate_subscripts(ws, 1)::INT AS place FROM w)
+SELECT word, path, byte_offset, list(place ORDER BY place) AS positions FROM t GROUP BY ALL"""
+
+STALE_OUTPUT_RERUN_SQL = f"""WITH {CURRENT_FILES},
+latest AS (SELECT DISTINCT ON (output_path) * FROM count_runs ORDER BY output_path, started_at DESC, run_id DESC),
+o AS (SELECT output_path, run_id, input_path, status FROM latest WHERE starts_with(input_path, '{CORPUS_ROOT}/')),
+was AS (SELECT DISTINCT ON (run_id, path) run_id, path, byte_size, modified_at FROM run_input_files),
+a AS (SELECT o.run_id, was.path, was.byte_size, was.modified_at FROM o JOIN was USING (run_id)),
+b AS (SELECT o.run_id, f.path, f.byte_size, f.modified_at FROM o JOIN current_files f ON starts_with(f.path, o.input_path || '/')),
+d AS (SELECT coalesce(a.run_id, b.run_id) AS run_id, count(*) FILTER (WHERE a.path IS NULL) AS added,
+             count(*) FILTER (WHERE b.path IS NULL) AS removed,
+             count(*) FILTER (WHERE a.byte_size <> b.byte_size OR a.modified_at <> b.modified_at) AS changed
+      FROM a FULL JOIN b ON a.run_id = b.run_id AND a.path = b.path GROUP BY 1)
+SELECT output_path, run_id, input_path, status, coalesce(added, 0)::BIGINT AS added, coalesce(removed, 0)::BIGINT AS removed,
+       coalesce(changed, 0)::BIGINT AS changed,
+       status <> 'RUNNING' AND (status <> 'SUCCEEDED' OR coalesce(added + removed + changed, 0) > 0) AS rerun
+FROM o LEFT JOIN d USING (run_id)"""
+
 INCREMENTAL_WORD_COUNT_SQL = f"""WITH {current_tokens('strip')}
 SELECT word, count(*)::BIGINT AS cnt FROM tokens GROUP BY word"""
 

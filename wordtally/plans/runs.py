@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtally.operators import run_inputs as I
 from wordtally.operators import runs as U
 from wordtally.operators import stats as S
 from wordtally.plans.sql import bucket_of, token_list
@@ -193,21 +194,35 @@ SELECT CAST(timezone('UTC', started_at) AS DATE) AS day, job, status, count(*)::
 FROM count_runs GROUP BY 1, 2, 3"""
 
 
+def _inputs(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, "run_input_files", "run_id", "path", "byte_size", "modified_at")
+
+
+def run_input_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file versions that each earlier run actually read."""
+    files = read_table(spark, tables_dir, "corpus_files", "file_id", "path", "byte_size", "modified_at")
+    return I.input_versions(_inputs(spark, tables_dir), files)
+
+
+_READ = """opened AS (SELECT DISTINCT ON (run_id, path) * FROM run_input_files),
+listing AS (SELECT o.run_id, o.path, max(f.file_id) AS file_id, o.byte_size, o.modified_at
+            FROM opened o LEFT JOIN corpus_files f ON f.path = o.path AND f.byte_size = o.byte_size
+             AND f.modified_at = o.modified_at GROUP BY ALL)"""
+
+RUN_INPUT_LISTING_SQL = f"WITH {_READ} SELECT run_id, path, file_id, byte_size, modified_at FROM listing"
+
+
 def run_recount_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each successful run's stored output against a recount of the corpus it read."""
-    files = read_table(spark, tables_dir, "corpus_files")
+    """Each successful run's stored output against a recount of the file versions it read."""
+    files = read_table(spark, tables_dir, "corpus_files", "file_id", "path", "byte_size", "modified_at")
     lines = read_table(spark, tables_dir, "corpus_lines")
-    return U.recount_check(_runs(spark, tables_dir), files, lines, _outputs(spark, tables_dir))
+    return I.recount_check(_runs(spark, tables_dir), _inputs(spark, tables_dir), files, lines, _outputs(spark, tables_dir))
 
 
-RUN_RECOUNT_CHECK_SQL = f"""WITH {_CLASSIFIED},
-ok AS (SELECT run_id, tokenizer, started_at, regexp_replace(input_path, '/+$', '') || '/' AS prefix
-       FROM count_runs WHERE status = 'SUCCEEDED'),
-cand AS (SELECT ok.run_id, ok.tokenizer, f.file_id,
-                row_number() OVER (PARTITION BY ok.run_id, f.path ORDER BY f.modified_at DESC, f.file_id DESC) AS n
-         FROM corpus_files f JOIN ok ON starts_with(f.path, ok.prefix) AND f.modified_at <= ok.started_at
-         WHERE NOT (f.file_name LIKE '\\_%' ESCAPE '\\' OR f.file_name LIKE '.%')),
-rd AS (SELECT run_id, tokenizer, file_id FROM cand WHERE n = 1),
+RUN_RECOUNT_CHECK_SQL = f"""WITH {_CLASSIFIED}, {_READ},
+ok AS (SELECT run_id, tokenizer FROM count_runs WHERE status = 'SUCCEEDED'),
+rd AS (SELECT run_id, tokenizer, file_id FROM listing JOIN ok USING (run_id)),
+lf AS (SELECT run_id, count(*) AS lost FROM rd WHERE file_id IS NULL GROUP BY 1),
 ln AS (SELECT DISTINCT ON (file_id, byte_offset) file_id, byte_offset, text FROM corpus_lines),
 tk AS (SELECT * FROM (SELECT rd.run_id, unnest(CASE WHEN rd.tokenizer = 'split' THEN {token_list('ln.text', 'split')}
                                                     ELSE {token_list('ln.text', 'strip')} END) AS word
@@ -222,6 +237,6 @@ pr AS (SELECT run_id, sum(expected) AS ew, sum(stored) AS sw, count(expected) AS
 SELECT ok.run_id, coalesce(ew, 0)::BIGINT AS expected_words, coalesce(sw, 0)::BIGINT AS stored_words,
        coalesce(eu, 0)::BIGINT AS expected_unique, coalesce(su, 0)::BIGINT AS stored_unique,
        coalesce(mw, 0)::BIGINT AS missing_words, coalesce(xw, 0)::BIGINT AS extra_words,
-       coalesce(dc, 0)::BIGINT AS differing_counts,
-       coalesce(mw, 0) = 0 AND coalesce(xw, 0) = 0 AND coalesce(dc, 0) = 0 AS matches
-FROM ok LEFT JOIN pr USING (run_id)"""
+       coalesce(dc, 0)::BIGINT AS differing_counts, coalesce(lost, 0)::BIGINT AS lost_files,
+       coalesce(mw, 0) = 0 AND coalesce(xw, 0) = 0 AND coalesce(dc, 0) = 0 AND coalesce(lost, 0) = 0 AS matches
+FROM ok LEFT JOIN pr USING (run_id) LEFT JOIN lf USING (run_id)"""

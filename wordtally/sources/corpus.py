@@ -42,8 +42,11 @@ def current_files(files: DataFrame) -> DataFrame:
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Drop stored copies: one row per (file_id, byte_offset)."""
-    return lines.dropDuplicates(["file_id", "byte_offset"])
+    """Drop stored copies: one row per (file_id, byte_offset).
+
+    Copies are equal in every column, so whole rows are compared; that aggregates by hash, without sorting the text.
+    """
+    return lines.distinct()
 
 
 def current_lines(files: DataFrame, lines: DataFrame, *file_columns: str) -> DataFrame:
