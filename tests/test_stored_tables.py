@@ -9,6 +9,7 @@ import pytest
 from wordtally.operators import learning, runs, sketches
 from wordtally.operators.components import connected_components
 from wordtally.operators.corpus_checks import duplicate_lines
+from wordtally.operators.spelling import spelling_corrections
 from wordtally.plans import maintenance
 from wordtally.sources import files as sinks
 from wordtally.sources.slots import SlotTable
@@ -87,3 +88,25 @@ def test_white_space_lines_are_no_duplicates_and_cut_reports_have_a_row(spark):
     assert [r.text for r in duplicate_lines(lines).collect()] == ["x"]
     report = spark.createDataFrame([(1, "statistics.txt", 1, "total_wo")], "run_id long, report_name string, line_no long, line string")
     assert [r.run_id for r in runs.typed_reports(spark.createDataFrame([(1, "basic")], "run_id long, job string"), report).collect()] == [1]
+
+
+def test_a_new_search_index_replaces_the_old_one(spark, tmp_path):
+    listing = ("file_id long, path string, folder string, file_name string, byte_size long, codec string, "
+               "modified_at timestamp, topic string")
+    for version, text in enumerate(["old words", "To be, or not TO be"]):
+        tables = str(tmp_path / f"tables{version}")
+        spark.createDataFrame([(1, "/data/a.txt", "data", "a.txt", 9, None, dt.datetime(2026, 1, 1), None)], listing).write.parquet(
+            f"{tables}/corpus_files.parquet")
+        spark.createDataFrame([(1, 0, 1, text), (1, 40, 2, " ... ")], "file_id long, byte_offset long, line_no long, text string").write.parquet(
+            f"{tables}/corpus_lines.parquet")
+        index = maintenance.inverted_index_job(spark, tables, str(tmp_path / "index"))
+    assert {r.word: r.positions for r in index.collect()} == {"to": [1, 5], "be": [2, 6], "or": [3], "not": [4]}
+
+
+def test_corrections_are_one_edit_away_and_much_more_frequent(spark):
+    counts = {"letter": 100, "leter": 10, "lettre": 9, "lettter": 1, "lebter": 2, "lettxx": 1, "etterl": 1, "better": 11,
+              "le7ter": 1, "abc": 90, "abd": 1, "a" * 5000: 20, "a" * 4999 + "b": 1}
+    got = {r.word: r.suggestion for r in spelling_corrections(
+        spark.createDataFrame(list(counts.items()), "word string, cnt long")).collect()}
+    assert got == {"leter": "letter", "lettre": "letter", "lettter": "letter", "lebter": "letter",
+                   "a" * 4999 + "b": "a" * 5000}
