@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -72,6 +73,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.with_language(spark.createDataFrame(held, schema), None).collect()} == {"und"}
 
 
+def test_rare_languages_are_sampled_beside_common_ones(spark):
+    rows = [(f"common {i}", "aa") for i in range(3000)] + [("common copy", "aa")] * 3000 + [(f"rare {i}", "bb") for i in range(3)]
+    rows += [("no label", None), (None, "cc"), ("12", "dd")]
+    segments, langs = language_id.labelled_segments(spark.createDataFrame(rows, "text string, lang string"), most=20)
+    assert Counter(langs) == {"aa": 20 * language_id.SAMPLE_SEGMENTS, "bb": 3 * language_id.SAMPLE_SEGMENTS}
+    assert len(set(segments)) == 23
+
+
 def test_recurrent_gradients_equal_differences():
     rng = np.random.default_rng(0)
     net = language_id.Network(["a", "b"], *[rng.normal(0, 0.5, s) for s in ((2, 9, 256), (2, 9, 3), (2, 2, 3), (2, 1))])

@@ -4,25 +4,25 @@ The network labels every byte of a text with a language; the document's
 probabilities are the mean over its bytes.  Texts run through it in segments
 of fixed length, many at a time, so long texts cost no more memory than short
 ones and no part of a text is left out.  It is trained in numpy by
-backpropagation through time on a bounded sample of labelled segments.
+backpropagation through time on a bounded sample of labelled segments of
+every language, so rare languages are learned however large the corpus is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtally.llm.staging import uniform_sample
-
 SEGMENT_BYTES = 64
 UNITS = 8
-# Most labelled documents that training reads, and segments it takes from each.
-SAMPLE_DOCUMENTS = 4000
+# Most distinct texts of each language that training reads, and segments it takes from each.
+SAMPLE_TEXTS = 2000
 SAMPLE_SEGMENTS = 4
 STEPS = 300
 BATCH = 256
@@ -156,16 +156,18 @@ def document_probabilities(net: Network, texts: list[bytes]) -> np.ndarray:
     return total / sizes[:, None]
 
 
-def labelled_segments(documents: DataFrame, most: int = SAMPLE_DOCUMENTS) -> tuple[list[bytes], list[str]]:
-    """Up to ``SAMPLE_SEGMENTS`` segments from anywhere in each of about ``most`` documents with ``text`` and ``lang``."""
-    labelled = documents.where(F.col("lang").isNotNull())
-    rows = labelled.where(F.col("text").rlike(r"\p{L}"))
+def labelled_segments(documents: DataFrame, most: int = SAMPLE_TEXTS) -> tuple[list[bytes], list[str]]:
+    """``SAMPLE_SEGMENTS`` segments from anywhere in each of up to ``most`` distinct texts of every ``lang``."""
+    rows = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     # The smallest hashes are a uniform sample that is the same in every run.
     keyed = rows.select(F.xxhash64("text").alias("h"), "lang", F.encode("text", "UTF-8").alias("b"))
     spots = F.transform(F.sequence(F.lit(1), F.lit(SAMPLE_SEGMENTS)), lambda i: F.substring(
         "b", F.pmod(F.xxhash64("h", i), F.greatest(F.lit(1), F.octet_length("b") - SEGMENT_BYTES)).cast("int") + 1, F.lit(SEGMENT_BYTES)))
-    sample = uniform_sample(keyed, F.col("h"), most, labelled.count()).select("lang", spots.alias("segments")).collect()
-    pairs = [(bytes(s), r.lang) for r in sample for s in r.segments]
+    # About twice as many texts as needed pass, so what is sent on does not grow with the corpus and an estimate of their number will do.
+    sizes = keyed.groupBy("lang").agg(F.approx_count_distinct("h").alias("n"))
+    passed = keyed.join(F.broadcast(sizes), "lang").where(F.pmod("h", F.lit(1 << 30)) * F.col("n") < (2 * most + 100) * float(1 << 30))
+    sample = sorted(passed.select("lang", F.pmod("h", F.lit(1 << 30)).alias("rank"), "h", spots.alias("segments")).distinct().collect())
+    pairs = [(bytes(s), lang) for lang, own in groupby(sample, lambda r: r.lang) for r in islice(own, most) for s in r.segments]
     return [s for s, _ in pairs], [lang for _, lang in pairs]
 
 
