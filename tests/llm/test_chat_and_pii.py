@@ -68,6 +68,17 @@ def test_base_kinds_equal_their_patterns():
         assert [s[:3] for s in pii.find(text) if s[0] in PLAIN] == want
 
 
+def test_account_numbers_end_where_their_country_says():
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32", "NO9386011117947", "AT611904300234573201"]
+    found = lambda text: [text[start:end] for kind, start, end, _ in pii.find(text) if kind == "iban"]
+    for number in numbers:
+        for after in ("", " BIC", " KONTO", " 12", " 2024 EUR", ", BIC", " and"):
+            assert found(f"pay to {number}{after}") == [number]
+        assert found(f"{number}X") == found(f"{number[:-1]} BIC") == []
+    assert found(" ".join(numbers)) == numbers
+    assert found(f"REF AB12 3456 7890 {numbers[0]}") == numbers[:1]
+
+
 def test_checksums_context_and_odd_rows(spark):
     assert pii.luhn("4111 1111 1111 1111") and not pii.luhn("4111 1111 1111 1112")
     assert [s[0] for s in pii.find("pay to GB82 WEST 1234 5698 7654 32 now")] == ["iban"]

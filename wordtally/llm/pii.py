@@ -1,7 +1,8 @@
 """Finds personal data: patterns propose spans, checksums confirm them, nearby words adjust the score.
 
 Every pattern is walked once from left to right.  A proposal that its
-validator rejects is dropped without another try inside it.
+validator rejects is dropped without another try inside it.  Only bank
+account numbers are tried from every place where one can start.
 """
 
 from __future__ import annotations
@@ -68,6 +69,32 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
+# Characters of a bank account number by country.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+_ACCOUNT_START = re.compile(r"\b[A-Z]{2}(?=[0-9]{2})")
+_ACCOUNTS = {n: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{(n - 4) // 4}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}\b" if n % 4 else r"\b"))
+             for n in set(ACCOUNT_LENGTHS.values())}
+_OTHER_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+
+
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers of their country's length, so a word or number that follows is not taken for a part of them.
+
+    Countries without a known length may have any.
+    """
+    end = 0
+    for start in _ACCOUNT_START.finditer(text):
+        if start.start() >= end:
+            found = _ACCOUNTS.get(ACCOUNT_LENGTHS.get(start[0]), _OTHER_ACCOUNT).match(text, start.start())
+            if found and mod97(found[0]):
+                end = found.end()
+                yield found.span()
+
+
 def _octets(text: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in text.split("."))
 
@@ -84,8 +111,7 @@ KINDS = (
          _words("card", "visa", "credit", "payment")),
     Kind("phone", _pattern(r"\+[0-9][ ().0-9-]+[0-9]"), lambda t: 9 <= len(digits(t)) <= 15, 0.7,
          _words("phone", "call", "mobile", r"\btel")),
-    Kind("iban", _pattern(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), mod97, 0.8,
-         _words("iban", "account", "bank")),
+    Kind("iban", _accounts, lambda t: True, 0.8, _words("iban", "account", "bank")),
     # Without a checksum, only the words around it make this one likely enough.
     Kind("ssn", _pattern(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"), lambda t: t[:3] not in ("000", "666") and t[0] != "9", 0.3,
          _words(r"\bssn\b", "social security")),
