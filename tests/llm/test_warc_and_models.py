@@ -107,3 +107,12 @@ def test_quality_is_learned_from_labels(spark):
     assert np.mean([(got[i] >= 0.5) == bool(i % 2) for i in range(300, 400)]) > 0.95
     assert {r.score for r in quality_model.scored(docs, labels.limit(0)).collect()} == {0.5}
     assert quality_model.scored(docs.limit(0), labels).count() == 0
+
+
+def test_copies_are_sampled_like_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "train", lambda x, y: x[:, 0])
+    for copied in (-1.0, -2.0, -3.0):
+        pack = lambda value: np.full(quality_model.FEATURES, value, np.float32).tobytes()
+        rows = [(i, pack(i if i % 3 else copied), 1) for i in range(3000)]
+        sample = quality_model.fit_classifier(spark.createDataFrame(rows, "doc_id long, features binary, label int"), most=600)
+        assert len(sample) > 500 and 0.25 < np.mean(sample == copied) < 0.42

@@ -181,12 +181,13 @@ def with_features(documents: DataFrame, vectors: np.ndarray) -> DataFrame:
 
 
 def fit_classifier(labelled: DataFrame, most: int = SAMPLE_DOCUMENTS) -> Classifier:
-    """A classifier for ``labelled (features, label)``, from a uniform sample of at most ``most`` rows.
+    """A classifier for ``labelled (doc_id, features, label)``, from a uniform sample of at most ``most`` rows.
 
     Without rows, every document scores one half.
     """
-    sample = labelled.where("features is not null and label is not null").select("features", F.col("label").cast("double"))
-    rows = uniform_sample(sample, F.xxhash64("features", "label"), most, sample.count()).collect()
+    sample = labelled.where("features is not null and label is not null").select("doc_id", "features", F.col("label").cast("double"))
+    # With the id in the hash, copies of a text are drawn one by one.
+    rows = uniform_sample(sample, F.xxhash64("doc_id", "features", "label"), most, sample.count()).collect()
     x = np.array([np.frombuffer(r.features, np.float32) for r in rows], float).reshape(-1, FEATURES)
     return train(x, np.array([r.label for r in rows]))
 
