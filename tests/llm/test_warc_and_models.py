@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -109,6 +110,19 @@ def test_quality_is_learned_from_labels(spark):
     assert quality_model.scored(docs.limit(0), labels).count() == 0
 
 
+def test_quality_is_learned_with_a_large_vocabulary(spark):
+    rng = random.Random(4)
+    names = ["".join(p) for p in product("bcdfghjklm", "aeiou", "npqrstvwxz", "aeiou", "bcdfghjklm", "aei")][:60_000]
+    rng.shuffle(names)
+    half = {1: names[::2], 0: names[1::2]}  # good and bad words; the texts without label show which go together
+    teach = [" ".join(f"{('beta', 'alpha')[k]} {('beta', 'alpha')[k]} {w}" for w in own[i:i + 100])
+             for k, own in half.items() for i in range(0, len(own), 100)]
+    rows = [(i, " ".join(rng.choices(half[i % 2], k=10))) for i in range(3000)] + [(10_000 + i, t) for i, t in enumerate(teach)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(2000)], "doc_id long, label int")
+    got = {r.row.doc_id: r.score for r in quality_model.scored(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert np.mean([(got[i] >= 0.5) == bool(i % 2) for i in range(2000, 3000)]) > 0.93
+
+
 def test_copies_are_sampled_like_other_rows(spark, monkeypatch):
     monkeypatch.setattr(quality_model, "train", lambda x, y: x[:, 0])
     for copied in (-1.0, -2.0, -3.0):

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from wordtally.llm.staging import staged, uniform_sample
 
-BUCKETS = 4096
+#: Words of one bucket share a vector, so there are many.
+BUCKETS = 65_536
 DIMENSIONS = 32
 NONZERO = 2
 WINDOW = 2
@@ -82,9 +83,8 @@ def features(text: str | None, vectors: np.ndarray) -> np.ndarray:
     words = buckets(text)
     if not len(words):
         return np.zeros(FEATURES, np.float32)
-    count = np.bincount(words, minlength=BUCKETS)
-    used = np.flatnonzero(count)
-    own, weight = vectors[used], (count[used] / len(words)).astype(np.float32)
+    used, count = np.unique(words, return_counts=True)
+    own, weight = vectors[used], (count / len(words)).astype(np.float32)
     mean = weight @ own
     return np.concatenate([mean, np.sqrt(np.maximum(weight @ (own * own) - mean * mean, 0)), [
         np.log1p(len(words)), len(used) / len(words), np.mean(words[1:] == words[:-1]) if len(words) > 1 else 0.0]]).astype(np.float32)
