@@ -79,6 +79,11 @@ def test_plan_uses_every_piece_once_and_is_near_the_lower_bound(size):
     assert sum(times for _, times in plan) <= 1.02 * sum(lengths) / 1024 + 2
 
 
+def test_few_pieces_fill_the_fewest_sequences():
+    lengths = np.minimum(np.random.default_rng(300).lognormal(5.5, 1, 300).astype(int) + 1, 1024).tolist()
+    assert sum(times for _, times in packing.sequence_plan(dict(Counter(lengths)))) == -(-sum(lengths) // 1024)
+
+
 def test_no_documents_no_pieces(spark):
     assert packing.packed(packing.token_pieces(documents(spark, []))).count() == 0
 

@@ -6,8 +6,9 @@ fits one sequence; how often to use each one is a covering linear program
 over all configurations.  It is solved by multiplicative weights: every
 length has a price, a knapsack dynamic program finds the configurations worth
 most at these prices, and lengths that get covered become cheaper.  The
-fractional solution is rounded down and its rest solved again; the last few
-pieces are placed by best fit.
+fractional solution is rounded down and its rest solved again; where that
+places little, full sequences are rounded up.  The last few pieces are placed
+by best fit.
 
 The pieces themselves never meet in one place: the task that tokenizes a
 document numbers its pieces among those of the same length, the counts of
@@ -167,28 +168,43 @@ def _best_fit(items: list[int], capacity: int) -> list[Counter[int]]:
     return [s for group in by_room.values() for s in group]
 
 
+def _rest(left: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """A plan for a few pieces by best fit."""
+    found = Counter(tuple(sorted(s.items())) for s in _best_fit([n for n, c in left.items() for _ in range(c)], capacity))
+    return [(dict(items), times) for items, times in found.items()]
+
+
 def sequence_plan(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[dict[int, int], int]]:
-    """``(configuration, times)`` that use up a histogram of piece lengths exactly, in few sequences."""
+    """``(configuration, times)`` that use up a histogram of piece lengths exactly, in few sequences.
+
+    The linear program is solved at every size.  Once few pieces are left, best fit
+    for all of them is tried as well, and the plan with the fewest sequences is taken.
+    """
     left = {n: c for n, c in histogram.items() if c}
     plan = [({capacity: 1}, left.pop(capacity))] if capacity in left else []
-    while sum(left.values()) > 4 * len(left):
+    ends = []
+    while left:
+        if sum(left.values()) <= 4 * len(left):
+            ends.append(plan + _rest(left, capacity))
         lengths = np.array(sorted(left))
         cover = fractional_cover(lengths, np.array([left[n] for n in lengths.tolist()], float), capacity)
         before = sum(left.values())
         fill = lambda key: sum(int(lengths[i]) * a for i, a in key)
-        for key, times in sorted(cover.items(), key=lambda x: (-fill(x[0]), -x[1], x[0])):
-            items = {int(lengths[i]): a for i, a in key}
-            whole = min(int(times), *(left.get(n, 0) // a for n, a in items.items()))
-            if whole > 0:
-                plan.append((items, whole))
-                for n, a in items.items():
-                    left[n] -= a * whole
+        for up in (False, True):
+            for key, times in sorted(cover.items(), key=lambda x: (-fill(x[0]), -x[1], x[0])):
+                items = {int(lengths[i]): a for i, a in key}
+                whole = min(1 if up else int(times), *(left.get(n, 0) // a for n, a in items.items()))
+                if whole > 0 and (not up or fill(key) == capacity):
+                    plan.append((items, whole))
+                    for n, a in items.items():
+                        left[n] -= a * whole
+            if sum(left.values()) <= 0.9 * before:
+                break  # solved again for the rest; only where rounding down places little are fractions rounded up
         left = {n: c for n, c in left.items() if c}
         if sum(left.values()) > 0.9 * before:
             break
-    # What is left is a few pieces of each length, however large the corpus.
-    rest = Counter(tuple(sorted(s.items())) for s in _best_fit([n for n, c in left.items() for _ in range(c)], capacity))
-    return plan + [(dict(items), times) for items, times in rest.items()]
+    # What is left is a few pieces of each configuration, however large the corpus.
+    return min([plan + _rest(left, capacity), *ends], key=lambda p: sum(times for _, times in p))
 
 
 class Placement:
