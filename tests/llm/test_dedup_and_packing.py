@@ -36,12 +36,11 @@ ODD = [None, "", " ", "\n\n", "one", "!!", "É è x", "a" * 70_000, "word " * 3
 
 def test_pieces_match_the_vocabulary_and_fill_sequences_without_gaps(spark):
     rng = random.Random(1)
-    texts = ODD[:7] + ["<|endoftext|> a", "don't  stop\n\n\tnow 123 ٣ \u0085   　x", "😀" * 40,
+    texts = ODD[:7] + ["<|endoftext|> a  <|endoftext|><|endoftext|>b", "x" + " " * 1200 + "<|endoftext|>", "don't  stop\n\n\tnow 123 ٣ \u0085   　x", "😀" * 40,
                        " " * 3000 + "\n" * 2000 + "x" + "\t" * 1001, "a" + "\u3000" * 1500 + "\x1c" * 1500 + " b"] + [
         " ".join(rng.choices(["the", "Thing", "éa", "12", "\n", "###"], k=rng.randint(1, 3000))) for _ in range(40)]
     rows = packing.packed(packing.token_pieces(documents(spark, texts))).collect()
     vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    vocabulary.encode_special_tokens = True
     pieces = defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)

@@ -41,6 +41,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The vocabulary's published split pattern.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# The vocabulary's one added token: its string in a text is this id.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
+
 # Runs of white space that the split pattern would need too much memory for.
 _LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
@@ -48,7 +51,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part
 
 
 class Encoder:
-    """The byte-level BPE vocabulary in ``tokenizer_dir``; every string is ordinary text to it."""
+    """The byte-level BPE vocabulary in ``tokenizer_dir``."""
 
     def __init__(self, tokenizer_dir: str):
         with open(os.path.join(tokenizer_dir, RANKS_FILE), "rb") as f:
@@ -58,7 +61,16 @@ class Encoder:
             for pattern in (SPLIT_PATTERN, "(?s:.+)"))
 
     def encode(self, text: str) -> list[int]:
-        """Token ids of a text of any length.
+        """Token ids of a text of any length."""
+        first, *others = text.split(END_OF_TEXT)
+        ids = self._plain(first)
+        for part in others:
+            ids.append(END_OF_TEXT_ID)
+            ids += self._plain(part)
+        return ids
+
+    def _plain(self, text: str) -> list[int]:
+        """The ids of a text without added tokens.
 
         The split pattern makes one piece of a run of white space, without its
         last character if more text follows.  Long runs are cut out here by the same rule.
@@ -84,6 +96,7 @@ def token_pieces(documents: DataFrame, capacity: int = SEQUENCE_TOKENS,
     ``capacity`` ids are cut into pieces of exactly that length, but for the
     first, which may be shorter.  ``part`` and ``nth`` number the pieces of
     one length within the task that made them.  Null text counts as empty: one piece of one id.
+    Repeated rows are documents of their own.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

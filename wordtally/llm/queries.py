@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm import (decontamination, language_id, line_dedup, packing, pii, quality_model, quality_rules, simhash, warc)
+from wordtally.llm import (decontamination, language_id, line_dedup, packing, pii, quality_model, quality_rules, ranked_search, simhash,
+                           token_files, warc)
 from wordtally.session import scratch_path
 from wordtally.sources.tables import read_table
 
@@ -87,3 +88,16 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     page = lambda name: F.regexp_extract(name, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
     return warc.read_records(warc.normalise(spark, raw, clean)).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents written as files of packed token ids and read back: place, length and checksum of each."""
+    path = scratch_path(spark, "token-ids")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents", "doc_id", "text"), path)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    return ranked_search.ranked(read_table(spark, tables_dir, "documents", "doc_id", "text"),
+                                read_table(spark, tables_dir, "benchmark", "item_id", "text"))
