@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.llm.packing import encoder
-from wordtally.llm.staging import staged
 from wordtally.llm.warc import _file
 
 VOCABULARY_IDS = 50_257
@@ -147,29 +146,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_dir: str | None
     """
     bits = bits_for(vocabulary_ids)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"]).encode
-        part, nth = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            packed, counts = [], []
-            for text in batch.column(1):
-                ids = np.array([*tokens(text.as_py()), end_of_document], "<u4")
-                packed.append(pack(ids, bits))
-                counts.append(len(ids))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([part] * len(counts), pa.int32()),
-                 pa.array(range(nth, nth + len(counts)), pa.int64()), pa.array(counts, pa.int64()), pa.array(packed, pa.binary())],
-                names=["doc_id", "part", "nth", "n_tokens", "packed"])
-            nth += len(counts)
-
-    rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")))
-    encoded = staged(rows.mapInArrow(encode, "doc_id long, part int, nth long, n_tokens long, packed binary"), "encoded")
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (b for b in batches if len(b))
         batch = next(batches, None)
         if batch is None:
             return
+        tokens = encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"]).encode
         number = TaskContext.get().partitionId()
         store, folder = _file(path)
         own = f"{folder}/_{_name(number)}.{TaskContext.get().taskAttemptId()}"
@@ -177,20 +159,20 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_dir: str | None
         with store.open_output_stream(own, compression=None) as out:
             writer = Writer(out, bits)
             while batch is not None:
-                firsts = []
-                for count, packed in zip(batch.column(1).to_pylist(), batch.column(2)):
+                firsts = [writer.count]
+                for text in batch.column(1):
+                    writer.add(np.array([*tokens(text.as_py()), end_of_document], "<u4"))
                     firsts.append(writer.count)
-                    writer.add(unpack(packed.as_buffer(), bits)[:count])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number] * len(batch), pa.int32()), batch.column(0), pa.array(firsts, pa.int64()), batch.column(1)],
+                    [pa.array([number] * len(batch), pa.int32()), batch.column(0), pa.array(firsts[:-1], pa.int64()), pa.array(np.diff(firsts))],
                     names=["file", "doc_id", "first", "n_tokens"])
                 batch = next(batches, None)
             writer.finish()
         store.move(own, f"{folder}/{_name(number)}")
 
-    # The sort deals out ranges of ids, so higher partitions hold higher ids.
-    encoded.orderBy(F.asc_nulls_first("doc_id"), "part", "nth").select("doc_id", "n_tokens", "packed").mapInArrow(
-        write, INDEX).write.parquet(f"{path}/index")
+    # The sort deals out ranges of ids, so higher partitions hold higher ids.  The row's place splits repeated ids.
+    rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    rows.orderBy(F.asc_nulls_first("doc_id"), F.monotonically_increasing_id()).mapInArrow(write, INDEX).write.parquet(f"{path}/index")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
