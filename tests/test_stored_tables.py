@@ -6,12 +6,15 @@ import datetime as dt
 
 import pytest
 
-from wordtally.operators import learning, runs, sketches
+from wordtally.operators import learning, run_inputs, runs, sketches
 from wordtally.operators.components import connected_components
 from wordtally.operators.corpus_checks import duplicate_lines
+from wordtally.operators.phrases import phrase_matches
+from wordtally.operators.postings import line_postings
 from wordtally.operators.spelling import spelling_corrections
-from wordtally.plans import maintenance
+from wordtally.plans import maintenance, vocabulary
 from wordtally.sources import files as sinks
+from wordtally.sources import slots
 from wordtally.sources.slots import SlotTable
 from wordtally.sources.text import read_lines
 from wordtally.streaming import feed
@@ -53,6 +56,73 @@ def test_stream_upserts_replace_keys(spark, tmp_path):
     assert sorted(tuple(r) for r in got) == [("a", 5), ("b", 1)]
 
 
+def test_rewrites_leave_a_bounded_number_of_folders(spark, tmp_path):
+    for i in range(8):
+        feed.upsert_rows(spark.createDataFrame([(f"w{k}", i) for k in range(10)], "word string, cnt long"), str(tmp_path), ["word"], 2)
+    assert sorted(r.cnt for r in SlotTable(spark, str(tmp_path)).read().collect()) == [7] * 10
+    assert len(list(tmp_path.glob("data-*"))) <= 4 and len(list(tmp_path.glob("manifest-*"))) <= 4
+
+
+def test_data_of_other_sessions_is_listed_but_kept(spark, tmp_path, monkeypatch):
+    write = lambda n: feed.upsert_rows(spark.createDataFrame([("a", n)], "word string, cnt long"), str(tmp_path), ["word"], 1)
+    write(0)
+    monkeypatch.setattr(slots, "_written", {})  # as after a restart
+    for n in range(1, 5):
+        write(n)
+    left = SlotTable(spark, str(tmp_path)).unused()
+    assert "manifest-00000001" in left and any(name.endswith("slot=0") for name in left)
+    assert (tmp_path / "manifest-00000001").exists()
+
+
+def test_a_table_keeps_its_number_of_slots(spark, tmp_path):
+    words = spark.createDataFrame([(f"w{k}", 1) for k in range(50)], "word string, cnt long")
+    for wanted in (4, 2):
+        feed.upsert_rows(words, str(tmp_path), ["word"], wanted)
+    store = SlotTable(spark, str(tmp_path))
+    assert store.read().count() == 50 and store.slot_count(2) == 4
+    with pytest.raises(ValueError):
+        store.replace(words, [0], 2)
+
+
+def test_phrases_match_within_lines_only(spark, tmp_path):
+    lines = [("a", 0, "To be, or not to be"), ("a", 20, "to"), ("a", 23, "be the the the"), ("b", 0, "be to BE"), ("c", 0, "or")]
+    index = line_postings(spark.createDataFrame(lines, "path string, byte_offset long, text string"), ["path", "byte_offset"])
+    got = {(r.phrase, r.path): r.matches for r in phrase_matches(index, ["to be", "the the", "Be", "?!", "or not to be", "to be"]).collect()}
+    assert got == {("to be", "a"): 2, ("to be", "b"): 1, ("the the", "a"): 2, ("Be", "a"): 3, ("Be", "b"): 2, ("or not to be", "a"): 1}
+
+
+def test_spans_are_estimated_from_daily_summaries(spark, tmp_path):
+    day = lambda n: dt.datetime(2026, 1, 1, 12) + dt.timedelta(days=n)
+    body = lambda first, last: " ".join(f"w{i}" for i in range(first, last))
+    messages = [(day(0), body(0, 4000)), (day(0), None), (day(1), body(2000, 6000)), (day(30), "w1 W1 w2"), (day(40), "?"), (day(95), body(0, 50))]
+    rows = spark.createDataFrame(messages, "event_time timestamp, body string")
+    for part in (rows, rows.limit(3)):  # some messages are added twice
+        vocabulary.add_messages(spark, part, str(tmp_path))
+    got = {r.day: tuple(r)[1:] for r in vocabulary.vocabulary_of_spans(spark, str(tmp_path)).collect()}
+    want = {0: (4000,) * 4, 1: (4000, 6000, 6000, 6000), 30: (2, 2, 2, 6000), 95: (50, 50, 50, 50)}
+    assert set(got) == {day(n).date() for n in want}
+    for n, sizes in want.items():
+        assert all(abs(a - b) <= max(0.05 * b, 3 * (b < 60)) for a, b in zip(got[day(n).date()], sizes)), (n, got[day(n).date()])
+
+
+def test_runs_are_audited_against_what_lay_in_their_folder(spark):
+    at = lambda day: dt.datetime(2026, 1, day)
+    runs = spark.createDataFrame([(1, "OK", "/data/corpus/x", at(10)), (2, "FAILED", "/data/corpus/x/y", at(1)), (3, "OK", "/data/corpus", at(10))],
+                                 "run_id long, status string, input_path string, started_at timestamp")
+    files = spark.createDataFrame([
+        (1, "/data/corpus/x/a", "a", 5, at(1)), (2, "/data/corpus/x/a", "a", 6, at(9)), (3, "/data/corpus/x/a", "a", 7, at(11)),
+        (4, "/data/corpus/x/y/b", "b", 1, at(2)), (5, "/data/corpus/x/_c", "_c", 1, at(2)), (6, "/data/corpus/xy/d", "d", 1, at(2)),
+        (7, "/data/corpus/x/e", "e", 1, at(2)), (8, "/data/corpus/x/f", "f", 1, at(2))],
+        "file_id long, path string, file_name string, byte_size long, modified_at timestamp")
+    read = spark.createDataFrame([(1, "/data/corpus/x/a", 5, at(1)), (1, "/data/corpus/x/a", 5, at(1)), (1, "/data/corpus/x/_c", 1, at(2)),
+                                  (1, "/data/corpus/x/e", 9, at(2)), (1, "/data/corpus/x/f", 1, at(2)), (3, "/data/corpus/x/a", 5, at(1))],
+                                 "run_id long, path string, byte_size long, modified_at timestamp")
+    got = sorted(tuple(r) for r in run_inputs.input_audit(runs, read, files, "/data/corpus").collect())
+    assert got == [(1, "/data/corpus/x/_c", "OK", None, "unknown"), (1, "/data/corpus/x/a", "OK", 2, "outdated"),
+                   (1, "/data/corpus/x/e", "OK", 7, "changed"), (1, "/data/corpus/x/f", "OK", 8, "current"),
+                   (1, "/data/corpus/x/y/b", "OK", 4, "unread")]
+
+
 def test_a_long_chain_is_one_component(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, 1001), (5, 5), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -6,10 +6,10 @@ modified_at``), as the file was at that moment; repeated rows are copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import words
+from wordtally.functions.text import is_hidden_name, words
 from wordtally.operators.runs import latest_run_per_path, valid_output_counts
 from wordtally.sources.corpus import current_files, unique_lines
 
@@ -63,6 +63,36 @@ def recount_check(runs: DataFrame, run_inputs: DataFrame, files: DataFrame, line
                              & (F.col("differing_counts") == 0) & (F.col("lost_files") == 0))
 
 
+def parent_folders(path: str = "path") -> Column:
+    """Every folder above a file, from the top down: an empty name, ``/a`` and ``/a/b`` for ``/a/b/c.txt``."""
+    parts = F.split(path, "/")
+    return F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+
+
+def input_audit(runs: DataFrame, run_inputs: DataFrame, files: DataFrame, corpus_root: str) -> DataFrame:
+    """What each run below ``corpus_root`` read, against what lay in its input folder when it started.
+
+    ``(run_id, path, status, due_file_id, finding)``: one row for each path that was
+    due or read.  Due is the newest visible version written by the run's start.
+    ``finding`` is ``current``, ``outdated`` (an earlier version was read),
+    ``changed`` (size or time fit no earlier one), ``unread`` or ``unknown`` (read, but not due).
+
+    Files meet runs by equal folder names, so no file is compared with runs that read other folders.
+    """
+    runs = runs.where(F.col("input_path").startswith(f"{corpus_root}/")).select("run_id", "status", "input_path", "started_at")
+    newest = F.max(F.struct("modified_at", "file_id", "byte_size")).alias("due")
+    listed = files.where(~is_hidden_name("file_name") & F.col("path").contains("/")).select(
+        "path", "modified_at", "file_id", "byte_size", F.explode(parent_folders()).alias("input_path"))
+    due = listed.join(runs, "input_path").where(F.col("modified_at") <= F.col("started_at")).groupBy("run_id", "path").agg(newest)
+    read = run_inputs.dropDuplicates(["run_id", "path"]).join(runs.select("run_id"), "run_id", "left_semi").select(
+        "run_id", "path", F.struct("modified_at", "byte_size").alias("read"))
+    same = (F.col("read.modified_at") == F.col("due.modified_at")) & (F.col("read.byte_size") == F.col("due.byte_size"))
+    finding = (F.when(F.col("read").isNull(), "unread").when(F.col("due").isNull(), "unknown").when(same, "current")
+               .when(F.col("read.modified_at") < F.col("due.modified_at"), "outdated").otherwise("changed"))
+    return due.join(read, ["run_id", "path"], "full").join(runs.select("run_id", "status"), "run_id").select(
+        "run_id", "path", "status", F.col("due.file_id").alias("due_file_id"), finding.alias("finding"))
+
+
 def stale_outputs(runs: DataFrame, run_inputs: DataFrame, files: DataFrame, corpus_root: str) -> DataFrame:
     """Per output path, how the files of its input folder have changed since its latest run, and whether to run again.
 
@@ -77,9 +107,7 @@ def stale_outputs(runs: DataFrame, run_inputs: DataFrame, files: DataFrame, corp
     latest = latest_run_per_path(runs).where(F.col("input_path").startswith(f"{corpus_root}/")).select(
         "output_path", "run_id", "input_path", "status")
     now = current_files(files).select("path", F.col("byte_size").alias("size_now"), F.col("modified_at").alias("time_now"))
-    parts = F.split("path", "/")
-    parents = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
-    folders = now.where(F.col("path").contains("/")).select(F.explode(parents).alias("input_path")).groupBy(
+    folders = now.where(F.col("path").contains("/")).select(F.explode(parent_folders()).alias("input_path")).groupBy(
         "input_path").agg(F.count(F.lit(1)).alias("files_now"))
     read = run_inputs.dropDuplicates(["run_id", "path"]).join(latest.select("run_id", "input_path"), "run_id").join(
         now, "path", "left")

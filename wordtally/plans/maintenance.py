@@ -168,6 +168,7 @@ def upsert_file_versions(spark: SparkSession, versions: DataFrame, lines: DataFr
     """
     checkpoint_root(spark)
     store = SlotTable(spark, table_dir)
+    slots = store.slot_count(slots)
     incoming = latest_version(visible_versions(versions)).select("path", "file_id", "modified_at")
     stored = store.part("versions")
     if stored is None:
@@ -185,7 +186,7 @@ def upsert_file_versions(spark: SparkSession, versions: DataFrame, lines: DataFr
         rows = rows.unionByName(old.join(winners.select("path"), "path", "left_anti").withColumn("slot", slot_of(["path"], slots)))
     new_versions = stored.join(winners.select("path"), "path", "left_anti").unionByName(
         winners.select("path", "file_id", "modified_at"))
-    store.replace(rows, touched, {"versions": new_versions})
+    store.replace(rows, touched, slots, {"versions": new_versions})
 
 
 def file_version_upsert_job(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
@@ -306,13 +307,16 @@ def inverted_index_job(spark: SparkSession, tables_dir: str, table_dir: str | No
 
     Entries are range-partitioned and sorted by word, path and offset: a very
     frequent word spreads over several files, and a filter on ``word`` reads only the
-    row groups whose value range holds it.  The new index replaces an earlier one
+    row groups whose value range holds it.  The number of tokens of each file is
+    stored with it, for :func:`wordtally.plans.search.search_phrases`.  The new index replaces an earlier one
     under ``table_dir`` in one step; a search goes on with the old one until then.
     """
     order = ("word", "path", "byte_offset")
     entries = line_postings(corpus_lines_of(spark, tables_dir, "path"), ["path", "byte_offset"])
     store = SlotTable(spark, _out(spark, table_dir, "search-index"))
-    store.replace_part("index", entries.repartitionByRange(*order).sortWithinPartitions(*order))
+    index = store.write_part(entries.repartitionByRange(*order).sortWithinPartitions(*order))
+    lengths = store.unseen_part(index).groupBy("path").agg(F.sum(F.size("positions")).alias("tokens"))
+    store.show_parts(index=index, lengths=store.write_part(lengths))
     return store.part("index")
 
 

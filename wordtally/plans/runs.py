@@ -240,3 +240,26 @@ SELECT ok.run_id, coalesce(ew, 0)::BIGINT AS expected_words, coalesce(sw, 0)::BI
        coalesce(dc, 0)::BIGINT AS differing_counts, coalesce(lost, 0)::BIGINT AS lost_files,
        coalesce(mw, 0) = 0 AND coalesce(xw, 0) = 0 AND coalesce(dc, 0) = 0 AND coalesce(lost, 0) = 0 AS matches
 FROM ok LEFT JOIN pr USING (run_id) LEFT JOIN lf USING (run_id)"""
+
+
+CORPUS_ROOT = "/data/corpus"
+
+
+def run_input_audit(spark: SparkSession, tables_dir: str, corpus_root: str = CORPUS_ROOT) -> DataFrame:
+    """Which runs read outdated files or missed some, given what their input folder held when they started."""
+    files = read_table(spark, tables_dir, "corpus_files", "file_id", "path", "file_name", "byte_size", "modified_at")
+    return I.input_audit(_runs(spark, tables_dir), _inputs(spark, tables_dir), files, corpus_root)
+
+
+RUN_INPUT_AUDIT_SQL = f"""
+WITH r AS (SELECT * FROM count_runs WHERE starts_with(input_path, '{CORPUS_ROOT}/')),
+due AS (SELECT DISTINCT ON (r.run_id, f.path) r.run_id, f.path, f.file_id, f.byte_size, f.modified_at
+        FROM r JOIN corpus_files f ON starts_with(f.path, r.input_path || '/') AND f.modified_at <= r.started_at
+        WHERE left(f.file_name, 1) NOT IN ('_', '.') ORDER BY r.run_id, f.path, f.modified_at DESC, f.file_id DESC),
+was AS (SELECT DISTINCT ON (run_id, path) * FROM run_input_files WHERE run_id IN (SELECT run_id FROM r)),
+b AS (SELECT coalesce(due.run_id, was.run_id) AS run_id, coalesce(due.path, was.path) AS path, due.file_id AS due_file_id,
+        CASE WHEN was.path IS NULL THEN 'unread' WHEN due.path IS NULL THEN 'unknown'
+             WHEN was.byte_size = due.byte_size AND was.modified_at = due.modified_at THEN 'current'
+             WHEN was.modified_at < due.modified_at THEN 'outdated' ELSE 'changed' END AS finding
+      FROM due FULL JOIN was ON due.run_id = was.run_id AND due.path = was.path)
+SELECT run_id, path, status, due_file_id, finding FROM b JOIN r USING (run_id)"""

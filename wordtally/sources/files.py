@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordtally.session import checkpoint_root
 from wordtally.sources.text import decoded_file_path
 
 REPORT_FOLDER = "_statistics"
@@ -128,14 +129,15 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     gathering a file into one task: each split's rows are contiguous in the
     monotonically increasing id of its partition, the splits of each file are
     counted (one small row per split) and each row adds the rows of the
-    earlier splits of its file.
+    earlier splits of its file.  The scan is stored first, so both steps see the same splits.
     """
+    checkpoint_root(spark)
     raw = spark.read.text(path).select(
         decoded_file_path(F.col("_metadata.file_path")).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("mid"),
         F.col("value").alias("line"),
-    )
+    ).checkpoint(eager=True)
     splits = raw.groupBy("file", "block").agg(F.min("mid").alias("first_mid"), F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.withColumn("before", F.coalesce(before, F.lit(0)))
