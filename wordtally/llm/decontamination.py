@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from wordtally.llm.staging import staged
 
 WINDOW_WORDS = 10
-# Bytes of benchmark text that go to the tasks at once.
-BLOCK_BYTES = 32 << 20
+# Bytes of benchmark text that go to the tasks at once; their windows take about 90 times as much memory.
+BLOCK_BYTES = 4 << 20
 # Every so many symbols a suffix position is kept.
 SAMPLE_EVERY = 8
 # Characters of documents that one index covers at most, but for a longer single document.

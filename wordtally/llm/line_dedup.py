@@ -140,7 +140,8 @@ def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     kept = _kept_lines(later.select("key", "begin", "end"))
 
     name = next(n for n in ("lines_removed", *(f"lines_removed_{i}" for i in range(2, 99))) if n not in documents.columns)
-    rows = documents.select(document_key().alias("key"), F.col("text"), F.struct("*").alias("row")).join(kept, "key", "left")
+    others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("row")
+    rows = documents.select(document_key().alias("key"), F.col("text"), others).join(kept, "key", "left")
     lines = F.split("text", "\n")
     text = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(
         F.transform("kept", lambda r: F.slice("lines", r["first"], r["size"]))), "\n"))

@@ -136,6 +136,7 @@ def with_personal_data(documents: DataFrame) -> DataFrame:
     """``(row, spans)``: each document's other columns than ``text`` and the personal data in its text.
 
     A span has ``kind``, ``start``, ``end`` (code points, end exclusive) and ``score``.
+    Null and empty texts have none; repeated rows are searched each.
     """
     others = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
     rows = documents.select(F.struct(*others).alias("row"), F.col("text").cast("string").alias("text"))

@@ -24,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtally.llm.staging import staged
+
 BREAK = "\r\n"
 RECORD_END = 2 * BREAK
 # Payloads shorter than this are stored each time.
@@ -54,7 +56,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     rows = rows.withColumn("digest", F.sha2("html", 256)).withColumn("size", F.octet_length("html"))
     shared = rows.where((F.col("size") >= MIN_SHARED_BYTES)).groupBy("digest").agg(
         F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1 and first is not null").drop("n")
-    rows = rows.join(shared, "digest", "left")
+    # As a table of its own, so that Spark can split the pages of a very frequent payload.
+    rows = rows.join(staged(shared, "repeated-payloads"), "digest", "left")
     revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(BREAK))
     name = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
