@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.text import strip_words
 from wordtally.functions.time import MICROS_PER_HOUR, utc_date, utc_hour_start
+from wordtally.operators.bursts import burst_periods
 from wordtally.operators.ranking import top_k_per_group
 from wordtally.plans.sql import strip_token_list
+from wordtally.session import checkpoint_root
 from wordtally.sources.tables import read_table
 
 LATE_AFTER_HOURS = 2
@@ -128,3 +130,10 @@ wc AS (SELECT window_start, word, sum(cnt) AS cnt FROM w GROUP BY 1, 2),
 r AS (SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, word)::INT AS rank,
              word, cnt::BIGINT AS cnt FROM wc)
 SELECT * FROM r WHERE rank <= 5"""
+
+
+def word_burst_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each word was used unusually often in the feed."""
+    checkpoint_root(spark)
+    words = first_deliveries(feed_messages(spark, tables_dir)).select(utc_date("event_time").alias("day"), F.explode(strip_words("body")).alias("word"))
+    return burst_periods(words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True))
