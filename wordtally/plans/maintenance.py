@@ -77,7 +77,7 @@ def _period_start(ts: str, period: str) -> F.Column:
     return F.date_trunc(period, utc_date(ts).cast("timestamp")).cast("date")
 
 
-def _file_word_counts(lines: DataFrame, versions: DataFrame, keep: list[str]) -> DataFrame:
+def file_word_counts(lines: DataFrame, versions: DataFrame, keep: list[str]) -> DataFrame:
     """Strip counts per version in ``versions`` (which has ``file_id`` and ``keep`` columns)."""
     # Only the lines of these files are shuffled to remove copies.
     own = lines.join(versions.select("file_id"), "file_id", "left_semi")
@@ -125,9 +125,9 @@ def incremental_word_counts(spark: SparkSession, files: DataFrame, lines: DataFr
             applied.select("path", F.col("file_id").alias("old_id"), F.col("modified_at").alias("old_at")),
             "path", "left")
         winners = cand.where(_newer("modified_at", "file_id", "old_at", "old_id"))
-        added = _file_word_counts(lines, winners, [])
+        added = file_word_counts(lines, winners, [])
         replaced = winners.where(F.col("old_id").isNotNull()).select(F.col("old_id").alias("file_id"))
-        removed = _file_word_counts(lines, replaced, []).select("word", (-F.col("cnt")).alias("cnt"))
+        removed = file_word_counts(lines, replaced, []).select("word", (-F.col("cnt")).alias("cnt"))
         new_counts = (
             counts.unionByName(added).unionByName(removed)
             .groupBy("word").agg(F.sum("cnt").alias("cnt")).where(F.col("cnt") > 0)
@@ -180,7 +180,7 @@ def upsert_file_versions(spark: SparkSession, versions: DataFrame, lines: DataFr
     touched = [r.slot for r in winners.select("slot").distinct().collect()]  # at most ``slots`` numbers
     if not touched:
         return
-    rows = _file_word_counts(lines, winners, ["path", "file_id", "slot"]).select("path", "word", "file_id", "cnt", "slot")
+    rows = file_word_counts(lines, winners, ["path", "file_id", "slot"]).select("path", "word", "file_id", "cnt", "slot")
     old = store.read(touched)
     if old is not None:
         rows = rows.unionByName(old.join(winners.select("path"), "path", "left_anti").withColumn("slot", slot_of(["path"], slots)))
