@@ -6,8 +6,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from wordtally.operators import learning as learning_operators
+from wordtally.operators import similarity as M
 from wordtally.plans import estimates, learning, similarity
 from wordtally.plans.corpus import corpus_counts
 
@@ -112,6 +115,23 @@ def test_near_duplicates_against_brute_force(spark, tmp_path):
     assert got == want and len(got) == 18
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    shared, n = [f"w{k}" for k in range(60)], 150
+    rows = [(i, w) for i in range(n) for w in [*shared, f"own{i}"]] + [(i, f"x{i}-{k}") for i in range(n, n + 5) for k in range(30)]
+    compared, exact = [], M.exact_jaccard
+    monkeypatch.setattr(M, "exact_jaccard", lambda candidates, *a: compared.append(candidates.count()) or exact(candidates, *a))
+    edges, files = M.similar_pairs_exact(spark.createDataFrame(rows, "file_id long, word string"), 0.8)
+    groups = {r.file_id: r.group_id for r in M.file_groups(edges, files).collect()}
+    assert groups == {i: 0 if i < n else i for i in range(n + 5)}
+    assert sum(compared) < 20 * n
+
+
+def test_vectors_hold_the_summed_weights(spark):
+    rows = [(1, 7, 2.0), (1, 3, 1.0), (1, 7, 0.5), (2, 0, 4.0)]
+    got = learning_operators.sparse_vectors(spark.createDataFrame(rows, "file_id long, index int, value double"), 9)
+    assert {r.file_id: r.features for r in got.collect()} == {1: Vectors.sparse(9, {3: 1.0, 7: 2.5}), 2: Vectors.sparse(9, {0: 4.0})}
+
+
 def test_naive_bayes_holdout_accuracy(spark, sf01, tmp_path):
     out = str(tmp_path / "nb")
     preds = learning.topic_classifier_naive_bayes(spark, sf01, out)
