@@ -94,7 +94,8 @@ def tfidf_top_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     checkpoint_root(spark)
     per_file = corpus_counts(spark, tables_dir, by=("file_id",)).checkpoint(eager=True)
     sizes = per_file.groupBy("file_id").agg(F.sum("cnt").alias("n"))
-    dfs = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    # A table of its own, so that Spark can split the files of a very frequent word.
+    dfs = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df")).checkpoint(eager=True)
     n_files = sizes.select(F.count(F.lit(1))).scalar()
     weighted = per_file.join(sizes, "file_id").join(dfs, "word").select(
         "file_id", "word", ((F.col("cnt") / F.col("n")) * F.log(n_files / F.col("df"))).alias("tfidf")
@@ -376,8 +377,7 @@ SELECT file_id, path, word, count(*)::BIGINT AS cnt FROM tokens GROUP BY 1, 2, 3
 
 def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that look like misspellings of a much more frequent word, with that word."""
-    checkpoint_root(spark)
-    return spelling_corrections(corpus_counts(spark, tables_dir).checkpoint(eager=True))
+    return spelling_corrections(corpus_counts(spark, tables_dir))
 
 
 SPELLING_SUGGESTIONS_SQL = f"""WITH {_COUNTS},
