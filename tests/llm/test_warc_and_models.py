@@ -80,6 +80,14 @@ def test_rare_languages_are_sampled_beside_common_ones(spark):
     segments, langs = language_id.labelled_segments(spark.createDataFrame(rows, "text string, lang string"), most=20)
     assert Counter(langs) == {"aa": 20 * language_id.SAMPLE_SEGMENTS, "bb": 3 * language_id.SAMPLE_SEGMENTS}
     assert len(set(segments)) == 23
+    _, langs = language_id.labelled_segments(spark.createDataFrame(rows, "text string, lang string"), total=10)
+    assert Counter(langs) == {"aa": 5 * language_id.SAMPLE_SEGMENTS, "bb": 3 * language_id.SAMPLE_SEGMENTS}
+
+
+def test_context_sums_of_all_tasks_are_added_up(spark):
+    docs = spark.range(0, 40, 1, 40).selectExpr("concat('w', id % 7, ' common v', id % 11, ' common') as text")  # one text in each task
+    sums = sum(quality_model.context_sums(quality_model.buckets(r.text)) for r in docs.collect())
+    assert np.allclose(quality_model.fit_vectors(docs), quality_model.word_vectors(sums), atol=1e-6)
 
 
 def test_recurrent_gradients_equal_differences():

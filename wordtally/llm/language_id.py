@@ -12,17 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtally.llm.staging import staged
+
 SEGMENT_BYTES = 64
 UNITS = 8
-# Most distinct texts of each language that training reads, and segments it takes from each.
+# Most distinct texts of each language that training reads, about the most of all languages, and segments it takes from each.
 SAMPLE_TEXTS = 2000
+SAMPLE_TOTAL = 40_000
 SAMPLE_SEGMENTS = 4
 STEPS = 300
 BATCH = 256
@@ -156,18 +158,25 @@ def document_probabilities(net: Network, texts: list[bytes]) -> np.ndarray:
     return total / sizes[:, None]
 
 
-def labelled_segments(documents: DataFrame, most: int = SAMPLE_TEXTS) -> tuple[list[bytes], list[str]]:
-    """``SAMPLE_SEGMENTS`` segments from anywhere in each of up to ``most`` distinct texts of every ``lang``."""
+def labelled_segments(documents: DataFrame, most: int = SAMPLE_TEXTS, total: int = SAMPLE_TOTAL) -> tuple[list[bytes], list[str]]:
+    """``SAMPLE_SEGMENTS`` segments from anywhere in each of up to ``most`` distinct texts of every ``lang``.
+
+    With so many languages that this would exceed ``total`` texts, each has an equal share of ``total``, but one text at least.
+    """
     rows = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     # The smallest hashes are a uniform sample that is the same in every run.
     keyed = rows.select(F.xxhash64("text").alias("h"), "lang", F.encode("text", "UTF-8").alias("b"))
     spots = F.transform(F.sequence(F.lit(1), F.lit(SAMPLE_SEGMENTS)), lambda i: F.substring(
         "b", F.pmod(F.xxhash64("h", i), F.greatest(F.lit(1), F.octet_length("b") - SEGMENT_BYTES)).cast("int") + 1, F.lit(SEGMENT_BYTES)))
-    # About twice as many texts as needed pass, so what is sent on does not grow with the corpus and an estimate of their number will do.
-    sizes = keyed.groupBy("lang").agg(F.approx_count_distinct("h").alias("n"))
-    passed = keyed.join(F.broadcast(sizes), "lang").where(F.pmod("h", F.lit(1 << 30)) * F.col("n") < (2 * most + 100) * float(1 << 30))
-    sample = sorted(passed.select("lang", F.pmod("h", F.lit(1 << 30)).alias("rank"), "h", spots.alias("segments")).distinct().collect())
-    pairs = [(bytes(s), lang) for lang, own in groupby(sample, lambda r: r.lang) for r in islice(own, most) for s in r.segments]
+    sizes = staged(keyed.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")), "language-sizes")
+    most = max(1, min(most, total // max(1, sizes.count())))
+    # About twice as many texts as needed pass, so what is ranked does not grow with the corpus and an estimate of their number will do.
+    rank = F.pmod("h", F.lit(1 << 30))
+    passed = keyed.join(sizes, "lang").where(rank * F.col("n") < (2 * most + 100) * float(1 << 30))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("rank", "h"))
+    sample = passed.select("lang", rank.alias("rank"), "h", spots.alias("segments")).distinct().withColumn("place", first).where(
+        F.col("place") <= most).select("lang", "place", "segments").collect()
+    pairs = [(bytes(s), r.lang) for r in sorted(sample) for s in r.segments]
     return [s for s, _ in pairs], [lang for _, lang in pairs]
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import functools
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +34,8 @@ NONZERO = 2
 WINDOW = 2
 #: Rows of the vector table that travel together.
 SLICE = 256
+#: Tasks that share the first addition of each slice.
+FIRST_SUMS = 64
 #: Most labelled documents that the network is trained on.
 SAMPLE_DOCUMENTS = 20_000
 HIDDEN = 32
@@ -138,7 +140,8 @@ def train(x: np.ndarray, y: np.ndarray, steps: int = 1500, batch: int = 256) ->
 def fit_vectors(documents: DataFrame) -> np.ndarray:
     """Word vectors from every text of ``documents``.
 
-    Each task adds up what it reads and sends one table, in slices; the slices of all tasks are added up in parallel.
+    Each task adds up what it reads and sends one table, in slices.  The slices are added up in two steps, so that no task
+    receives those of all others.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,16 +154,22 @@ def fit_vectors(documents: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(
             [total[i:i + SLICE].astype(np.float32).tobytes() for i in used], pa.binary())], names=["slice", "sums"])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for key, sums in zip(*(c.to_pylist() for c in batch.columns)):
-                total[key] = total.get(key, 0.0) + np.frombuffer(sums, np.float32).astype(float)
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(
-            [t.tobytes() for t in total.values()], pa.binary())], names=["slice", "sums"])
+    def add(of: type) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for key, sums in zip(*(c.to_pylist() for c in batch.columns)):
+                    total[key] = total.get(key, 0.0) + np.frombuffer(sums, of).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(
+                [t.tobytes() for t in total.values()], pa.binary())], names=["slice", "sums"])
+
+        return up
 
     kind = "slice int, sums binary"
-    parts = documents.select(F.col("text").cast("string")).mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind)
+    counted = documents.select(F.col("text").cast("string")).mapInArrow(count, kind)
+    first = counted.withColumn("share", F.spark_partition_id() % FIRST_SUMS).repartition("slice", "share").drop("share").mapInArrow(
+        add(np.float32), kind)
+    parts = first.repartition("slice").mapInArrow(add(np.float64), kind)
     sums = np.zeros((BUCKETS, DIMENSIONS + 1))
     for row in parts.collect():
         sums[row.slice:row.slice + SLICE] = np.frombuffer(row.sums).reshape(SLICE, -1)
