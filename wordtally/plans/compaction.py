@@ -67,10 +67,14 @@ def packed_lines(files: DataFrame, lines: DataFrame, most: int = PACK_BYTES) ->
 
     units = whole.select("file_id", F.lit(0).cast("long").alias("stretch"), F.col("total").alias("bytes")).unionByName(
         stretches.groupBy("file_id", "stretch").agg(F.sum("bytes").alias("bytes")))
-    packs = packs_of(units, most).join(current, "file_id").checkpoint(eager=True)
+    # As a stored table its size is known, so a listing that fits is broadcast and the text is shuffled only once, by pack.
+    path = scratch_path(files.sparkSession, "pack-numbers")
+    packs_of(units, most).join(current, "file_id").join(
+        by_file.select("file_id", (F.col("total") > most).alias("large")), "file_id").write.parquet(path)
+    packs = files.sparkSession.read.parquet(path)
     text = lines.select("file_id", "byte_offset", "text")
-    of_whole = text.join(packs.join(whole.select("file_id"), "file_id", "left_semi"), "file_id")
-    of_large = text.join(stretches.select("file_id", "byte_offset", "stretch"), ["file_id", "byte_offset"]).join(packs, ["file_id", "stretch"])
+    of_whole = text.join(packs.where("not large"), "file_id")
+    of_large = text.join(stretches.select("file_id", "byte_offset", "stretch"), ["file_id", "byte_offset"]).join(packs.where("large"), ["file_id", "stretch"])
     columns = ["path", "byte_offset", "text", "pack"]
     # Copies of a line share its pack, so they are removed where the pack is put together.
     return of_whole.select(*columns).unionByName(of_large.select(*columns)).repartition("pack").distinct()
