@@ -74,7 +74,9 @@ def packed_lines(files: DataFrame, lines: DataFrame, most: int = PACK_BYTES) ->
     packs = files.sparkSession.read.parquet(path)
     text = lines.select("file_id", "byte_offset", "text")
     of_whole = text.join(packs.where("not large"), "file_id")
-    of_large = text.join(stretches.select("file_id", "byte_offset", "stretch"), ["file_id", "byte_offset"]).join(packs.where("large"), ["file_id", "stretch"])
+    # Only the text of large files is shuffled to meet its stretches.
+    of_large = text.join(packs.where("large").select("file_id"), "file_id", "left_semi").join(
+        stretches.select("file_id", "byte_offset", "stretch"), ["file_id", "byte_offset"]).join(packs.where("large"), ["file_id", "stretch"])
     columns = ["path", "byte_offset", "text", "pack"]
     # Copies of a line share its pack, so they are removed where the pack is put together.
     return of_whole.select(*columns).unionByName(of_large.select(*columns)).repartition("pack").distinct()
