@@ -148,3 +148,31 @@ def test_kmeans_and_lda_cover_every_file(spark, sf001):
     mixtures = learning.topic_model_lda(spark, sf001)
     per_file = mixtures.groupBy("file_id").agg(F.count(F.lit(1)).alias("k"), F.sum("weight").alias("w")).collect()
     assert per_file and all(r.k == 6 and abs(r.w - 1) < 1e-6 for r in per_file)
+
+
+def test_files_that_share_a_rare_word_are_compared_by_their_parity_bits_first(spark, monkeypatch):
+    rng = random.Random(5)
+    # Made-up files: three near copies each of 20 texts; the first copy shares a word of its own with that of each other text.
+    sets = {}
+    for text in range(20):
+        size = rng.choice([200, 215, 230, 245, 260])
+        for copy in range(3):
+            sets[3 * text + copy] = {f"t{text}w{i}" for i in range(size)} | {f"c{copy}t{text}n{i}" for i in range(rng.randrange(size // 10))}
+        sets[3 * text] |= {f"p{min(text, o)}with{max(text, o)}" for o in range(20) if o != text}
+    compared, jaccard = [], M.exact_jaccard
+
+    def counted(candidates, *others):
+        compared.append(candidates.count())
+        return jaccard(candidates, *others)
+
+    monkeypatch.setattr(M, "exact_jaccard", counted)
+    tokens = spark.createDataFrame([(f, w) for f, words in sets.items() for w in words], "file_id long, word string")
+    edges, vertices = M.similar_pairs_exact(tokens, 0.8)
+    got = {r.file_id: r.group_id for r in M.file_groups(edges, vertices).collect()}
+    similar = [(a, b) for a in sets for b in sets if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    want = {f: f for f in sets}
+    for _ in sets:
+        for a, b in similar:
+            want[a] = want[b] = min(want[a], want[b])
+    assert got == want
+    assert sum(compared) <= 90
