@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 
@@ -173,6 +174,26 @@ def test_a_new_search_index_replaces_the_old_one(spark, tmp_path):
     assert {r.word: r.positions for r in index.collect()} == {"to": [1, 5], "be": [2, 6], "or": [3], "not": [4]}
 
 
+def test_a_search_index_is_made_from_one_pass_over_the_text(spark, tmp_path, monkeypatch):
+    files, lines = corpus(spark, [(i, f"/data/{i}.txt", 1, f"some words of file {i}") for i in range(20)])
+    files.write.parquet(f"{tmp_path}/corpus_files.parquet")
+    lines.write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    (tmp_path / "passes").mkdir()
+
+    def noted(lines, keep):
+        def note(batches):
+            for rows in batches:
+                (tmp_path / "passes" / uuid.uuid4().hex).write_text(str(len(rows)))
+                yield rows
+
+        found = line_postings(lines, keep)
+        return found.mapInPandas(note, found.schema)
+
+    monkeypatch.setattr(maintenance, "line_postings", noted)
+    assert maintenance.inverted_index_job(spark, str(tmp_path), f"{tmp_path}/index").count() == 100
+    assert sum(int(f.read_text()) for f in (tmp_path / "passes").iterdir()) == 100
+
+
 def test_corrections_are_one_edit_away_and_much_more_frequent(spark):
     counts = {"letter": 100, "leter": 10, "lettre": 9, "lettter": 1, "lebter": 2, "lettxx": 1, "etterl": 1, "better": 11,
               "le7ter": 1, "abc": 90, "abd": 1, "a" * 5000: 20, "a" * 4999 + "b": 1}

@@ -26,7 +26,7 @@ from wordtally.plans.sql import CURRENT_FILES, clean_token_list, current_tokens
 from wordtally.session import checkpoint_root, scratch_path
 from wordtally.sources.corpus import clean_line_text, current_files, latest_version, unique_lines
 from wordtally.sources.slots import SLOTS, SlotTable, slot_of
-from wordtally.sources.tables import read_table
+from wordtally.sources.tables import read_table, stored
 
 BATCH_PERIODS = ("day", "week", "month")
 
@@ -312,7 +312,8 @@ def inverted_index_job(spark: SparkSession, tables_dir: str, table_dir: str | No
     under ``table_dir`` in one step; a search goes on with the old one until then.
     """
     order = ("word", "path", "byte_offset")
-    entries = line_postings(corpus_lines_of(spark, tables_dir, "path"), ["path", "byte_offset"])
+    # Stored first: all entries are read twice, to choose the ranges and to sort them.
+    entries = stored(line_postings(corpus_lines_of(spark, tables_dir, "path"), ["path", "byte_offset"]), "postings")
     store = SlotTable(spark, _out(spark, table_dir, "search-index"))
     index = store.write_part(entries.repartitionByRange(*order).sortWithinPartitions(*order))
     lengths = store.unseen_part(index).groupBy("path").agg(F.sum(F.size("positions")).alias("tokens"))
