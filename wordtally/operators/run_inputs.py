@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wordtally.functions.text import is_hidden_name, words
 from wordtally.operators.runs import latest_run_per_path, valid_output_counts
 from wordtally.sources.corpus import current_files, unique_lines
+from wordtally.sources.tables import stored
 
 
 def input_versions(run_inputs: DataFrame, files: DataFrame) -> DataFrame:
@@ -36,16 +37,17 @@ def recount_check(runs: DataFrame, run_inputs: DataFrame, files: DataFrame, line
     """
     ok = runs.where(F.col("status") == "SUCCEEDED").select("run_id", "tokenizer")
     read = input_versions(run_inputs, files).join(ok, "run_id").select("run_id", "tokenizer", "file_id")
-    wanted = read.where(F.col("file_id").isNotNull()).select("tokenizer", "file_id").distinct()
+    # Stored, so that Spark knows how small the list is and sends it to the lines, not the lines to it.
+    wanted = stored(read.where(F.col("file_id").isNotNull()).select("tokenizer", "file_id").distinct(), "files-to-recount")
     # Only the lines of these files are shuffled to remove copies.
     text = unique_lines(lines.select("file_id", "byte_offset", "text").join(wanted, "file_id", "left_semi"))
     tokens = F.when(F.col("tokenizer") == "split", words("text", "split")).otherwise(words("text", "strip"))
     per_file = text.join(wanted, "file_id").select("tokenizer", "file_id", F.explode(tokens).alias("word")).groupBy(
         "tokenizer", "file_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
     expected = per_file.join(read, ["tokenizer", "file_id"]).groupBy("run_id", "word").agg(F.sum("cnt").alias("expected"))
-    stored = valid_output_counts(output_lines).join(ok.select("run_id"), "run_id").groupBy("run_id", "word").agg(
+    reported = valid_output_counts(output_lines).join(ok.select("run_id"), "run_id").groupBy("run_id", "word").agg(
         F.sum("cnt").alias("stored"))
-    per_run = expected.join(stored, ["run_id", "word"], "full").groupBy("run_id").agg(
+    per_run = expected.join(reported, ["run_id", "word"], "full").groupBy("run_id").agg(
         F.sum("expected").alias("expected_words"),
         F.sum("stored").alias("stored_words"),
         F.count("expected").alias("expected_unique"),
