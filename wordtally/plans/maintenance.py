@@ -79,10 +79,11 @@ def _period_start(ts: str, period: str) -> F.Column:
 
 def file_word_counts(lines: DataFrame, versions: DataFrame, keep: list[str]) -> DataFrame:
     """Strip counts per version in ``versions`` (which has ``file_id`` and ``keep`` columns)."""
+    # Stored, so that Spark knows how small the list is and sends it to the lines, not the lines to it.
+    listed = stored(versions.select(*dict.fromkeys(["file_id", *keep])), "listed-versions")
     # Only the lines of these files are shuffled to remove copies.
-    own = lines.join(versions.select("file_id"), "file_id", "left_semi")
-    rows = unique_lines(own.select("file_id", "byte_offset", "text")).join(versions.select("file_id", *keep), "file_id")
-    return C.word_count(rows, mode="strip", by=keep)
+    own = lines.select("file_id", "byte_offset", "text").join(listed, "file_id", "left_semi")
+    return C.word_count(unique_lines(own).join(listed, "file_id"), mode="strip", by=keep)
 
 
 # --- incremental counts ---------------------------------------------------------------------------
