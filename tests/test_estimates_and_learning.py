@@ -132,6 +132,23 @@ def test_vectors_hold_the_summed_weights(spark):
     assert {r.file_id: r.features for r in got.collect()} == {1: Vectors.sparse(9, {3: 1.0, 7: 2.5}), 2: Vectors.sparse(9, {0: 4.0})}
 
 
+def test_unit_vectors_are_scaled_by_the_length_of_all_weights(spark):
+    rows = [(1, 7, 2.0), (1, 3, 1.0), (1, 7, 2.0), (2, 0, 0.0)]  # two words share feature 7; file 2 has no weight
+    got = learning_operators.sparse_vectors(spark.createDataFrame(rows, "file_id long, index int, value double"), 9, unit=True)
+    assert {r.file_id: r.features for r in got.collect()} == {1: Vectors.sparse(9, {3: 1 / 3, 7: 4 / 3})}
+
+
+def test_more_text_is_counted_in_more_tasks_of_the_same_size(spark, tmp_path, monkeypatch):
+    spark.range(40).selectExpr("id AS file_id", "concat('/', id) AS path", "'a' AS file_name", "timestamp '2026-01-01' AS modified_at").write.parquet(
+        f"{tmp_path}/corpus_files.parquet")
+    spark.range(4000).selectExpr("id % 40 AS file_id", "(id div 40) << 20 AS byte_offset", "id AS line_no", "'two words' AS text").write.parquet(
+        f"{tmp_path}/corpus_lines.parquet")
+    monkeypatch.setattr(learning, "TASK_TEXT", 1000)
+    counts = learning._file_counts(spark, str(tmp_path))
+    assert {(r.word, r.cnt) for r in counts.collect()} == {("two", 100), ("words", 100)} and counts.count() == 80
+    assert ", 36), REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_naive_bayes_holdout_accuracy(spark, sf01, tmp_path):
     out = str(tmp_path / "nb")
     preds = learning.topic_classifier_naive_bayes(spark, sf01, out)

@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.operators import learning as L
-from wordtally.plans.corpus import corpus_counts, corpus_tables
+from wordtally.operators.counts import word_count
+from wordtally.plans.corpus import corpus_tables
 from wordtally.session import checkpoint_root, scratch_path
-from wordtally.sources.corpus import current_files
+from wordtally.sources.corpus import current_files, current_lines
 
 HOLDOUT_MODULUS = 5  # labelled files with file_id % 5 == 0 are held out for evaluation
+TASK_TEXT = 8 << 20  # bytes of text whose words one task counts
 
 
 def _file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file_id, word, cnt)`` of the current files; a task's words take the same memory however large the corpus is."""
     checkpoint_root(spark)
-    return corpus_counts(spark, tables_dir, by=("file_id",))
+    files, lines = corpus_tables(spark, tables_dir)
+    size = lines.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return word_count(current_lines(files, lines, parts=L.parts_for(spark, size, TASK_TEXT)), by=["file_id"])
 
 
 def topic_classifier_naive_bayes(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
