@@ -50,6 +50,17 @@ def test_an_emptied_file_loses_its_rows_and_a_stop_changes_nothing(spark, tmp_pa
     assert read() == [("b", "there")]
 
 
+def test_an_upsert_sends_its_short_list_of_paths_to_the_stored_rows(spark, tmp_path, monkeypatch):
+    maintenance.upsert_file_versions(spark, *corpus(spark, [(1, "a", 1, "hello"), (2, "b", 1, "there")]), str(tmp_path), 1)
+    plans, replace = [], SlotTable.replace
+    monkeypatch.setattr(SlotTable, "replace", lambda table, rows, *a: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or replace(table, rows, *a))
+    maintenance.upsert_file_versions(spark, *corpus(spark, [(3, "a", 2, "new")]), str(tmp_path), 1)
+    assert "LeftAnti, BuildRight" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert {tuple(r)[:4] for r in SlotTable(spark, str(tmp_path)).read().select("path", "word", "file_id", "cnt").collect()} == {
+        ("a", "new", 3, 1), ("b", "there", 2, 1)}
+
+
 def test_stream_upserts_replace_keys(spark, tmp_path):
     for rows in ([("a", 1), ("b", 1)], [("a", 5)], [("a", 5)]):
         feed.upsert_rows(spark.createDataFrame(rows, "word string, cnt long"), str(tmp_path), ["word"])

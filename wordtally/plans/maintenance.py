@@ -171,21 +171,24 @@ def upsert_file_versions(spark: SparkSession, versions: DataFrame, lines: DataFr
     store = SlotTable(spark, table_dir)
     slots = store.slot_count(slots)
     incoming = latest_version(visible_versions(versions)).select("path", "file_id", "modified_at")
-    stored = store.part("versions")
-    if stored is None:
-        stored = spark.createDataFrame([], "path string, file_id bigint, modified_at timestamp")
-    cand = incoming.join(stored.select("path", F.col("file_id").alias("old_id"),
-                                       F.col("modified_at").alias("old_at")), "path", "left")
-    winners = cand.where(_newer("modified_at", "file_id", "old_at", "old_id")).select(
-        "path", "file_id", "modified_at", slot_of(["path"], slots).alias("slot")).checkpoint(eager=True)
+    known = store.part("versions")
+    if known is None:
+        known = spark.createDataFrame([], "path string, file_id bigint, modified_at timestamp")
+    cand = incoming.join(known.select("path", F.col("file_id").alias("old_id"),
+                                      F.col("modified_at").alias("old_at")), "path", "left")
+    # Stored, so that Spark knows how short the list is and sends it to the rows of the table, not these rows to it.
+    winners = stored(cand.where(_newer("modified_at", "file_id", "old_at", "old_id")).select(
+        "path", "file_id", "modified_at", slot_of(["path"], slots).alias("slot")), "newer-versions")
     touched = [r.slot for r in winners.select("slot").distinct().collect()]  # at most ``slots`` numbers
     if not touched:
         return
-    rows = file_word_counts(lines, winners, ["path", "file_id", "slot"]).select("path", "word", "file_id", "cnt", "slot")
+    # Words are counted by file alone; paths are added to the counts.
+    counts = file_word_counts(lines, winners.select("file_id").distinct(), ["file_id"])
+    rows = counts.join(winners, "file_id").select("path", "word", "file_id", "cnt", "slot")
     old = store.read(touched)
     if old is not None:
         rows = rows.unionByName(old.join(winners.select("path"), "path", "left_anti").withColumn("slot", slot_of(["path"], slots)))
-    new_versions = stored.join(winners.select("path"), "path", "left_anti").unionByName(
+    new_versions = known.join(winners.select("path"), "path", "left_anti").unionByName(
         winners.select("path", "file_id", "modified_at"))
     store.replace(rows, touched, slots, {"versions": new_versions})
 
