@@ -13,7 +13,7 @@ from wordtally.operators.corpus_checks import duplicate_lines
 from wordtally.operators.phrases import phrase_matches
 from wordtally.operators.postings import line_postings
 from wordtally.operators.spelling import spelling_corrections
-from wordtally.plans import maintenance, vocabulary
+from wordtally.plans import maintenance, search, vocabulary
 from wordtally.sources import files as sinks
 from wordtally.sources import slots
 from wordtally.sources.slots import SlotTable
@@ -205,6 +205,26 @@ def test_a_search_index_is_made_from_one_pass_over_the_text(spark, tmp_path, mon
     assert sum(int(f.read_text()) for f in (tmp_path / "passes").iterdir()) == 100
 
 
+def test_the_matches_of_a_phrase_are_found_once(spark, tmp_path, monkeypatch):
+    files, lines = corpus(spark, [(i, f"/data/{i}.txt", 1, f"some words of file {i}") for i in range(20)])
+    files.write.parquet(f"{tmp_path}/corpus_files.parquet")
+    lines.write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    (tmp_path / "passes").mkdir()
+
+    def noted(index, phrases):
+        def note(batches):
+            for rows in batches:
+                (tmp_path / "passes" / uuid.uuid4().hex).write_text(str(len(rows)))
+                yield rows
+
+        found = phrase_matches(index, phrases)
+        return found.mapInPandas(note, found.schema)
+
+    monkeypatch.setattr(search, "phrase_matches", noted)
+    assert search.phrase_search_job(spark, str(tmp_path), ["words of", "file 7"]).count() == 21
+    assert sum(int(f.read_text()) for f in (tmp_path / "passes").iterdir()) == 21
+
+
 def test_corrections_are_one_edit_away_and_much_more_frequent(spark):
     counts = {"letter": 100, "leter": 10, "lettre": 9, "lettter": 1, "lebter": 2, "lettxx": 1, "etterl": 1, "better": 11,
               "le7ter": 1, "abc": 90, "abd": 1, "a" * 5000: 20, "a" * 4999 + "b": 1}

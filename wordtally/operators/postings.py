@@ -16,7 +16,8 @@ def line_postings(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     A line's tokens are sorted with their places and cut where the word
     changes, all within the row, so no token crosses the network.
     """
-    tokens = F.array_sort(F.transform(strip_words("text"), lambda w, i: F.struct(w.alias("word"), (i + 1).alias("place"))))
+    # sort_array compares natively; array_sort would call a comparison function for every two tokens.
+    tokens = F.sort_array(F.transform(strip_words("text"), lambda w, i: F.struct(w.alias("word"), (i + 1).alias("place"))))
     placed = lines.select(*keep, tokens.alias("tokens"))
     new = F.transform("tokens", lambda t, i: F.when(
         (i == 0) | (F.get("tokens", i - 1)["word"] != t["word"]), i))

@@ -11,6 +11,7 @@ from wordtally.plans.maintenance import inverted_index_job
 from wordtally.plans.sql import CURRENT_FILES, clean_token_list
 from wordtally.session import scratch_path
 from wordtally.sources.slots import SlotTable
+from wordtally.sources.tables import stored
 
 COMMON_PHRASES = ("the", "Of the", "to and", "in a", "is not the")
 
@@ -20,7 +21,9 @@ def search_phrases(spark: SparkSession, index_dir: str, phrases: Sequence[str])
     store = SlotTable(spark, index_dir)
     if store.part("index") is None:
         raise ValueError(f"no search index below {index_dir}")
-    return ranked_matches(phrase_matches(store.part("index"), phrases), store.part("lengths"))
+    # Stored, as they are read twice: to count each phrase's files and to score them.
+    matches = stored(phrase_matches(store.part("index"), phrases), "phrase-matches")
+    return ranked_matches(matches, store.part("lengths"))
 
 
 def phrase_search_job(spark: SparkSession, tables_dir: str, phrases: Sequence[str] = COMMON_PHRASES) -> DataFrame:
